@@ -1,0 +1,29 @@
+"""Every query that has reference SQL beside it returns the rows that SQL states."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from tests.compare import assert_same_rows
+
+MODULES = ["filingflow.plans.core"]
+ORDERED = {"month_order"}
+
+
+def _cases():
+    for mod_name in MODULES:
+        mod = importlib.import_module(mod_name)
+        for attr in sorted(dir(mod)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                if callable(getattr(mod, name, None)):
+                    yield pytest.param(mod_name, name, id=name)
+
+
+@pytest.mark.parametrize("mod_name,name", list(_cases()))
+def test_query_matches_reference_sql(spark, duck, data_dir, mod_name, name):
+    mod = importlib.import_module(mod_name)
+    df = getattr(mod, name)(spark, data_dir)
+    assert_same_rows(df, duck, getattr(mod, f"{name.upper()}_SQL"), ordered=name in ORDERED)
