@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["filingflow.plans.core"]
+MODULES = ["filingflow.plans.core", "filingflow.plans.profiles", "filingflow.plans.audit"]
 ORDERED = {"month_order"}
 
 
