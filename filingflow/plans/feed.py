@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from filingflow.operators import records, tables
 from filingflow.operators.versions import preferred_version
+from filingflow.plans import _sql
 from filingflow.plans._sources import read_feed, read_filings
 from filingflow.plans.core import preferred_filings
+from filingflow.schema import FEED_RECORD_COLUMNS, FEED_RECORD_FIELDS
 from filingflow.session import run_dir
 from filingflow.streaming import feed as streams
 
@@ -92,3 +94,127 @@ def feed_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys and JSON value kinds of feed payloads, against the declared record schema."""
     return streams.schema_drift(read_feed(spark, data_dir), streams.declared_kinds())
+
+
+# ------------------------------------------------------------------ reference SQL
+
+
+def _field_sql(name: str, dtype) -> str:
+    if name == "record_id":
+        return "TRY_CAST(j->>'$.record_id' AS BIGINT) AS record_id"
+    if name == "rfp_documents":
+        return (
+            "CASE json_type(j, '$.rfp_documents') WHEN 'OBJECT' THEN {'url': j->>'$.rfp_documents.url'} "
+            "WHEN 'VARCHAR' THEN {'url': j->>'$.rfp_documents'} END AS rfp_documents"
+        )
+    return f"j->>'$.{name}' AS {name}"
+
+
+_FIELDS_SQL = ",\n       ".join(_field_sql(n, t) for n, t in FEED_RECORD_FIELDS)
+_FIELD_NAMES = ", ".join(FEED_RECORD_COLUMNS)
+
+# Parsed feed: every event with its status, and the fields of the events that parsed.
+_FEED_SQL = f"""
+raw AS (
+  SELECT event_id, received_at, payload,
+         CASE WHEN payload IS NULL THEN 'null_payload'
+              WHEN regexp_matches(payload, '^\\s*$') THEN 'empty_payload'
+              WHEN (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT' THEN 'ok'
+              ELSE 'malformed' END AS status
+  FROM filing_feed
+), ev AS (
+  SELECT event_id, received_at,
+       {_FIELDS_SQL}
+  FROM (SELECT event_id, received_at, CAST(payload AS JSON) AS j FROM raw WHERE status = 'ok')
+)
+"""
+
+RECORDS_TO_TABLE_SQL = f"WITH {_FEED_SQL} SELECT event_id, {_FIELD_NAMES} FROM ev"
+FEED_TO_BRONZE_SQL = f"WITH {_FEED_SQL} SELECT event_id, received_at, {_FIELD_NAMES} FROM ev"
+FEED_PARSE_QUARANTINE_SQL = (
+    f"WITH {_FEED_SQL} SELECT event_id, received_at, status AS reason, payload FROM raw WHERE status <> 'ok'"
+)
+FEED_DEDUP_STREAM_SQL = f"""
+WITH {_FEED_SQL}
+SELECT event_id, received_at, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY received_at, event_id) AS rn FROM raw WHERE status = 'ok'
+) WHERE rn = 1
+"""
+
+_EVENT_TIME_SQL = (
+    "CASE WHEN regexp_matches(last_modified_date_time, '(Z|[+-][0-9]{2}:?[0-9]{2})$') "
+    "THEN TRY_CAST(last_modified_date_time AS TIMESTAMPTZ) "
+    "ELSE TRY_CAST(last_modified_date_time || 'Z' AS TIMESTAMPTZ) END"
+)
+
+FEED_LATE_EVENTS_SQL = f"""
+WITH {_FEED_SQL}, t AS (SELECT event_id, application_number, {_EVENT_TIME_SQL} AS event_time, received_at FROM ev)
+SELECT event_id, application_number, event_time, received_at,
+       (epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0 AS lateness_hours
+FROM t WHERE event_time IS NOT NULL AND epoch_us(received_at) - epoch_us(event_time) > CAST({streams.LATE_AFTER_SECONDS} AS BIGINT) * 1000000
+"""
+
+FEED_HOURLY_ARRIVALS_SQL = f"""
+WITH {_FEED_SQL}, t AS (SELECT application_number, {_EVENT_TIME_SQL} AS event_time, received_at FROM ev)
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS events, count(DISTINCT application_number) AS applications
+FROM t WHERE event_time IS NOT NULL AND epoch_us(received_at) - epoch_us(event_time) <= CAST({streams.LATE_AFTER_SECONDS} AS BIGINT) * 1000000
+GROUP BY 1
+"""
+
+FEED_MONTHLY_AVG_STREAM_SQL = f"""
+WITH {_FEED_SQL}, p AS ({_sql.preferred(source='ev', where=f"funding_year = '{FEED_YEAR}'")})
+SELECT {_sql.month_name('month')} AS month_name, {_sql.round_avg_int('t', 0)} AS avg_services_requested, month
+FROM (SELECT {_sql.month_of('certified_date_time')} AS month, {_sql.total_services()} AS t FROM p)
+GROUP BY month
+"""
+
+FEED_UPSERT_FILINGS_SQL = f"""
+WITH {_FEED_SQL},
+stored AS (SELECT DISTINCT {_FIELD_NAMES} FROM filings),
+merged AS (
+  SELECT * EXCLUDE (__ev, __rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id
+                                 ORDER BY last_modified_date_time DESC NULLS LAST, __ev DESC NULLS LAST) AS __rn
+    FROM (SELECT {_FIELD_NAMES}, CAST(NULL AS BIGINT) AS __ev FROM stored
+          UNION ALL SELECT {_FIELD_NAMES}, event_id AS __ev FROM ev)
+  ) WHERE __rn = 1
+)
+SELECT {_sql.RFP_SELECT} FROM ({_sql.preferred(source='merged')})
+"""
+
+FEED_CANCELLATIONS_SQL = f"""
+WITH {_FEED_SQL},
+latest AS (
+  SELECT * FROM (
+    SELECT application_number, fcc_form_470_status, last_modified_date_time,
+           row_number() OVER (PARTITION BY application_number
+                              ORDER BY last_modified_date_time DESC NULLS LAST, event_id DESC) AS rn
+    FROM ev WHERE application_number IS NOT NULL
+  ) WHERE rn = 1 AND fcc_form_470_status = 'Cancelled'
+), p AS ({_sql.preferred()})
+SELECT l.application_number, p.fcc_form_470_status AS stored_status, l.last_modified_date_time AS cancelled_at
+FROM latest l JOIN p ON p.application_number = l.application_number
+WHERE p.fcc_form_470_status IS DISTINCT FROM 'Cancelled'
+"""
+
+
+def _schema_drift_sql() -> str:
+    declared = streams.declared_kinds()
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in declared.items())
+    return f"""
+    WITH {_FEED_SQL},
+    objs AS (SELECT CAST(payload AS JSON) AS j FROM raw WHERE status = 'ok'),
+    pairs AS (
+      SELECT k AS key,
+             CASE json_type(j, '$."' || k || '"')
+               WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+               WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+      FROM objs, unnest(json_keys(j)) AS t(k)
+    )
+    SELECT key, json_type, count(*) AS events,
+           coalesce((CASE key {cases} END) IS NOT NULL AND (json_type = 'null' OR json_type = (CASE key {cases} END)), false) AS declared
+    FROM pairs GROUP BY key, json_type
+    """
+
+
+FEED_SCHEMA_DRIFT_SQL = _schema_drift_sql()

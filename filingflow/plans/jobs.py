@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filingflow import functions as ff
 from filingflow.functions import MONTH_NAMES
 from filingflow.operators import reports, tables, versions
+from filingflow.plans import _sql, core
 from filingflow.plans._sources import read_filings, table_path
 from filingflow.plans.core import DEFAULT_YEAR
 from filingflow.schema import MONTHLY_TABLE, OUTPUT_TABLES, RFP_TABLE_SCHEMA
@@ -416,3 +417,61 @@ def year_scoped_overwrite(spark: SparkSession, data_dir: str, year: str = DEFAUL
     write_years(tables_by_year(raw), root)
     rewrite_year(spark, raw, root, year)
     return read_rfp_by_year(spark, root)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+_YEAR_ROWS_SQL = f"SELECT * FROM filings WHERE funding_year = '{DEFAULT_YEAR}'"
+
+NON_EMPTY_GUARD_SQL = f"SELECT '{DEFAULT_YEAR}' AS funding_year, count(*) AS rows FROM filings WHERE funding_year = '{DEFAULT_YEAR}'"
+RAW_JSON_SINK_SQL = _YEAR_ROWS_SQL
+SINGLE_FILE_SINK_SQL = _YEAR_ROWS_SQL
+PAGED_SCAN_SQL = "SELECT * FROM filings"
+PAGED_SCAN_FILTERED_SQL = _YEAR_ROWS_SQL
+INGEST_RAW_SQL = _YEAR_ROWS_SQL
+INGEST_RAW_RESUME_SQL = _YEAR_ROWS_SQL
+RAW_CSV_SINK_SQL = (
+    "SELECT * REPLACE (CASE WHEN rfp_documents IS NOT NULL THEN to_json(rfp_documents)::VARCHAR END AS rfp_documents) "
+    f"FROM filings WHERE funding_year = '{DEFAULT_YEAR}'"
+)
+
+
+def _run_summary_sql(year: str) -> str:
+    preferred = _sql.preferred(where=f"funding_year = '{year}'")
+    pivot = core._pivot_sql(core._monthly_avg_services_sql(year), "avg_services_requested", MONTH_NAMES)
+    return f"""
+    SELECT '{year}' AS ano, CAST(4 AS BIGINT) AS total_files_created,
+           (SELECT count(DISTINCT application_number) + max(CASE WHEN application_number IS NULL THEN 1 ELSE 0 END)
+            FROM ({preferred})) AS rfps_analyzed,
+           p.*
+    FROM ({pivot}) p
+    """
+
+
+RUN_YEAR_LOAD_SQL = _run_summary_sql(DEFAULT_YEAR)
+RUN_SUMMARY_SQL = RUN_YEAR_LOAD_SQL
+
+MULTI_TABLE_SINK_SQL = f"""
+WITH p AS ({_sql.preferred(where=f"funding_year = '{DEFAULT_YEAR}'")})
+SELECT t AS table_name, n AS row_count FROM (
+  SELECT 'rfp_table' AS t, (SELECT count(*) FROM p) AS n
+  UNION ALL SELECT 'billed_entities_table', (SELECT count(*) FROM p)
+  UNION ALL SELECT 'contacts_table', (SELECT count(*) FROM p)
+  UNION ALL SELECT 'services_table', (SELECT count(*) FROM p)
+  UNION ALL SELECT 'monthly_summary', (SELECT count(DISTINCT coalesce({_sql.month_of('certified_date_time')}, 0)) FROM p)
+)
+"""
+
+_BY_YEAR_SQL = f"""
+SELECT {_sql.RFP_SELECT} FROM (
+  SELECT * EXCLUDE (__rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY funding_year, application_number
+        ORDER BY CASE WHEN form_version = 'Current' THEN 1 ELSE 2 END,
+                 service_request_id ASC NULLS LAST, record_id ASC NULLS LAST) AS __rn
+    FROM filings WHERE form_version IN ('Current', 'Original')
+  ) WHERE __rn = 1
+)
+"""
+MULTI_YEAR_BACKFILL_SQL = _BY_YEAR_SQL
+YEAR_SCOPED_OVERWRITE_SQL = _BY_YEAR_SQL

@@ -104,7 +104,7 @@ def write_raw(
     if fmt == "json":
         options = {"compression": compression or "gzip", "ignoreNullFields": "true"}
     else:
-        out = out.withColumn("rfp_documents", F.to_json("rfp_documents"))
+        out = out.withColumn("rfp_documents", F.to_json("rfp_documents", {"ignoreNullFields": "false"}))
         options = {**CSV_WRITE_OPTIONS, "compression": compression or "none"}
     year_overwrite(out, raw_path(root) + ("" if fmt == "json" else "_csv"), YEAR_PARTITION, fmt, options)
 

@@ -8,7 +8,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["filingflow.plans.core", "filingflow.plans.profiles", "filingflow.plans.audit"]
+MODULES = [
+    "filingflow.plans.core",
+    "filingflow.plans.profiles",
+    "filingflow.plans.audit",
+    "filingflow.plans.jobs",
+    "filingflow.plans.feed",
+]
 ORDERED = {"month_order"}
 
 
