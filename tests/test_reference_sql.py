@@ -14,6 +14,7 @@ MODULES = [
     "filingflow.plans.audit",
     "filingflow.plans.jobs",
     "filingflow.plans.feed",
+    "filingflow.plans.quality",
 ]
 ORDERED = {"month_order"}
 
