@@ -1,12 +1,16 @@
-"""Every query that has reference SQL beside it returns the rows that SQL states."""
+"""Every query that has reference SQL beside it returns the rows that SQL states, both on a
+regular scale and on the small copy of the tables with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
 import importlib
+import os
 
+import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import PROJECT_TABLES
 
 MODULES = [
     "filingflow.plans.core",
@@ -17,6 +21,7 @@ MODULES = [
     "filingflow.plans.quality",
 ]
 ORDERED = {"month_order"}
+DATASETS = ["sf0.01", "odd"]
 
 
 def _cases():
@@ -26,11 +31,26 @@ def _cases():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 if callable(getattr(mod, name, None)):
-                    yield pytest.param(mod_name, name, id=name)
+                    for ds in DATASETS:
+                        yield pytest.param(mod_name, name, ds, id=f"{name}-{ds}")
 
 
-@pytest.mark.parametrize("mod_name,name", list(_cases()))
-def test_query_matches_reference_sql(spark, duck, data_dir, mod_name, name):
+_connections: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _connections:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in PROJECT_TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        _connections[folder] = con
+    return _connections[folder]
+
+
+@pytest.mark.parametrize("mod_name,name,dataset", list(_cases()))
+def test_query_matches_reference_sql(spark, data_root, mod_name, name, dataset):
+    folder = os.path.join(data_root, dataset)
     mod = importlib.import_module(mod_name)
-    df = getattr(mod, name)(spark, data_dir)
-    assert_same_rows(df, duck, getattr(mod, f"{name.upper()}_SQL"), ordered=name in ORDERED)
+    df = getattr(mod, name)(spark, folder)
+    assert_same_rows(df, _duck(folder), getattr(mod, f"{name.upper()}_SQL"), ordered=name in ORDERED)
