@@ -4,10 +4,10 @@ The feed is a stream of JSON payload texts with an event id (delivery order) and
 Each job reads it with a declared schema, parses payloads inside the JVM (``operators.records``)
 and writes through a sink that survives restarts:
 
-- file sinks (``bronze``, ``quarantine``, late events) are exactly-once through their checkpoint
-  and commit log;
-- ``foreachBatch`` sinks write each micro-batch into a partition named after the batch id with a
-  dynamic partition overwrite, so a batch replayed after a failure replaces its own output.
+- the file sink of late events is exactly-once through its checkpoint and commit log;
+- ``foreachBatch`` sinks (``bronze`` and ``quarantine``, dedup, hourly counts) write each
+  micro-batch into a partition named after the batch id with a dynamic partition overwrite, so a
+  batch replayed after a failure replaces its own output.
 
 Every job runs with ``Trigger.AvailableNow``: it processes what has arrived, then stops; started
 again on the same checkpoint it continues where it stopped.
@@ -76,39 +76,57 @@ BRONZE_COLUMNS = ["event_id", "received_at", *FEED_RECORD_COLUMNS]
 
 
 def land_feed(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> None:
-    """Land parsed events in ``bronze`` (JSON lines partitioned by funding year) and broken
+    """Land parsed events in ``bronze`` (gzip JSON lines partitioned by funding year) and broken
     payloads in ``quarantine`` (event id, arrival time, reason and the payload as received).
 
-    Both are file sinks with their own checkpoint: stopping and restarting at any point lands
-    every event exactly once.
+    One streaming query parses each micro-batch once and writes both outputs into partitions of
+    that batch; a batch replayed after a failure replaces exactly its own output, so stopping and
+    restarting at any point lands every event once.
     """
     parsed = parsed_events(feed)
-    good = parsed.where(F.col("status") == records.STATUS_OK).select(*BRONZE_COLUMNS)
-    _run(
-        good.writeStream.format("json").option("compression", "gzip").partitionBy("funding_year"),
-        paths.checkpoint("bronze"),
-        lambda w: w.start(paths.sink("bronze")),
-    )
-    bad = parsed.where(F.col("status") != records.STATUS_OK).select(
-        "event_id", "received_at", F.col("status").alias("reason"), "payload"
-    )
-    _run(
-        bad.writeStream.format("parquet"),
-        paths.checkpoint("quarantine"),
-        lambda w: w.start(paths.sink("quarantine")),
-    )
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            good = df.where(F.col("status") == records.STATUS_OK).select(*BRONZE_COLUMNS)
+            (
+                good.withColumn(BATCH_COLUMN, F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", "gzip")
+                .partitionBy("funding_year", BATCH_COLUMN)
+                .json(paths.sink("bronze"))
+            )
+            bad = df.where(F.col("status") != records.STATUS_OK).select(
+                "event_id", "received_at", F.col("status").alias("reason"), "payload"
+            )
+            _write_batch(bad, paths.sink("quarantine"), batch_id)
+        finally:
+            df.unpersist()
+
+    _run(parsed.writeStream.foreachBatch(batch), paths.checkpoint("landing"), lambda w: w.start())
 
 
 def read_bronze(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """Landed events read back through the sink's commit log, in the declared schema."""
+    """Landed events read back in the declared schema."""
     schema = ok_events(spark.createDataFrame([], FEED_SCHEMA)).schema
-    return spark.read.schema(schema).json(paths.sink("bronze")).select(*BRONZE_COLUMNS)
+    schema = schema.add(BATCH_COLUMN, "long")
+    try:
+        return spark.read.schema(schema).json(paths.sink("bronze")).select(*BRONZE_COLUMNS)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema).select(*BRONZE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.schema("event_id long, received_at timestamp, reason string, payload string").parquet(
-        paths.sink("quarantine")
-    )
+    schema = "event_id long, received_at timestamp, reason string, payload string, batch_id long"
+    try:
+        return spark.read.schema(schema).parquet(paths.sink("quarantine")).drop(BATCH_COLUMN)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema).drop(BATCH_COLUMN)
 
 
 # ------------------------------------------------------------------ stateless streams
@@ -323,9 +341,7 @@ def cancellations(preferred: DataFrame, events: DataFrame) -> DataFrame:
 def schema_drift(feed: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Events per top-level key and JSON value kind, flagged when the pair matches the declared
     schema (the declared kind, or null)."""
-    parsed = feed.select(records.parsed_payload("payload").alias("v")).where(
-        F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
-    )
+    parsed = feed.where(records.is_json_object("payload")).select(records.parsed_payload("payload").alias("v"))
     pairs = parsed.select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
     kinds = pairs.select("key", records.json_kind(F.col("value")).alias("json_type"))
     counts = kinds.groupBy("key", "json_type").agg(F.count(F.lit(1)).alias("events"))
