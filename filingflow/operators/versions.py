@@ -21,6 +21,8 @@ VERSION_COLUMN = "form_version"
 # Raw records: after the version, the smallest service request id, then the record id.
 RAW_TIE_BREAK = ("service_request_id", "record_id")
 RANK_COLUMN = "version_rank"
+# Rows of one key that a single window task still numbers comfortably; larger keys are split.
+HOT_KEY_ROWS = 2_000_000
 
 
 def version_filter(
@@ -46,13 +48,51 @@ def version_rank(
     versions: Sequence[str] = PREFERRED_VERSIONS,
     tie_break: Sequence[str | Column] = RAW_TIE_BREAK,
     rank_col: str = RANK_COLUMN,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Number each key's eligible rows from 1: preferred versions first, then ``tie_break``.
 
     NULL keys form one group; ties after ``tie_break`` are exact repeats of one record.
+
+    With ``hot_rows`` set, keys holding more than ``hot_rows`` rows are numbered by
+    ``rank_hot_keys`` across many tasks instead of one window task per key.
+    """
+    order = _order(version_col, versions, tie_break)
+    eligible = version_filter(df, versions, version_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if hot_rows is None:
+        return eligible.withColumn(rank_col, F.row_number().over(w))
+    counts = eligible.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > hot_rows).select(*[F.col(k).alias(f"__hot_{k}") for k in keys])
+    # At most (rows / hot_rows) keys can be hot, so the hot-key table has a proven size bound.
+    hot = F.broadcast(hot)
+    match = [F.col(k).eqNullSafe(F.col(f"__hot_{k}")) for k in keys]
+    cold = eligible.join(hot, match, "left_anti").withColumn(rank_col, F.row_number().over(w))
+    heavy = eligible.join(hot, match, "left_semi")
+    return cold.unionByName(rank_hot_keys(heavy, keys, order, rank_col))
+
+
+def rank_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Row numbers within keys so large that one task per key would not do.
+
+    The rows are range-partitioned on (keys, order), which splits a hot key over many tasks, and
+    sorted within each task; each row's rank is the number of rows of its key in earlier tasks plus
+    its position in its own task. The per-(key, task) offsets form a small table (hot keys times
+    tasks) that is broadcast back. The numbered rows are checkpointed so both uses see the same ids.
     """
-    w = Window.partitionBy(*keys).orderBy(*_order(version_col, versions, tie_break))
-    return version_filter(df, versions, version_col).withColumn(rank_col, F.row_number().over(w))
+    key_order = [F.col(k).asc_nulls_first() for k in keys]
+    ranged = df.repartitionByRange(*key_order, *order).sortWithinPartitions(*key_order, *order)
+    ids = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    ids = ids.checkpoint(eager=True)
+    per_task = ids.groupBy(*keys, "__pid").agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).select(
+        *[F.col(k).alias(f"__off_{k}") for k in keys], F.col("__pid").alias("__off_pid"), "__first", "__before"
+    )
+    match = [F.col(k).eqNullSafe(F.col(f"__off_{k}")) for k in keys] + [F.col("__pid") == F.col("__off_pid")]
+    joined = ids.join(F.broadcast(offsets), match, "inner")
+    rank = (F.col("__before") + F.col("__mid") - F.col("__first") + 1).cast("int")
+    return joined.select(*df.columns, rank.alias(rank_col))
 
 
 def rank_filter(df: DataFrame, rank_col: str = RANK_COLUMN) -> DataFrame:

@@ -183,8 +183,12 @@ VERSION_FILTER_SQL = "SELECT * FROM filings WHERE form_version IN ('Current', 'O
 
 
 def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible records numbered per application, Current first, then service request id."""
-    return versions.version_rank(read_filings(spark, data_dir))
+    """Eligible records numbered per application, Current first, then service request id.
+
+    Applications (or the NULL-key group) above ``versions.HOT_KEY_ROWS`` rows are numbered across
+    many tasks rather than in one.
+    """
+    return versions.version_rank(read_filings(spark, data_dir), hot_rows=versions.HOT_KEY_ROWS)
 
 
 VERSION_RANK_SQL = """
@@ -350,11 +354,13 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct application numbers per funding year among preferred rows, NULL counting once."""
+    """Distinct application numbers per funding year among preferred rows, NULL counting once.
+
+    Preferred rows hold one row per application number (NULL included), so counting rows is
+    counting distinct numbers, without a distinct aggregation.
+    """
     df = preferred_filings(spark, data_dir)
-    return df.groupBy("funding_year").agg(
-        reports.count_distinct_with_null("application_number").alias("applications")
-    )
+    return df.groupBy("funding_year").agg(F.count(F.lit(1)).alias("applications"))
 
 
 DISTINCT_APPLICATIONS_SQL = f"""

@@ -25,7 +25,9 @@ from filingflow.session import run_dir
 from filingflow.sources import lake
 from filingflow.sources.paged import PAGE_COLUMN, PAGED_SCHEMA, read_pages
 
-DEFAULT_PAGES_PER_CHUNK = 64
+# Pages per landed chunk for each parallel reader: one chunk keeps every reader busy for a while
+# before progress is recorded.
+PAGES_PER_READER_IN_CHUNK = 16
 PROGRESS_SCHEMA = "first_page int, last_page int, rows long, finished boolean"
 
 
@@ -79,7 +81,7 @@ def land_pages(
     spark: SparkSession,
     source: Mapping[str, str],
     landing: Landing,
-    pages_per_chunk: int = DEFAULT_PAGES_PER_CHUNK,
+    pages_per_chunk: int | None = None,
     transport=None,
     stop_after_chunks: int | None = None,
 ) -> None:
@@ -88,6 +90,8 @@ def land_pages(
     A chunk is one Spark job whose write replaces exactly its own page partitions, so a chunk
     interrupted before its progress row is written is fetched again without doubling any page.
     """
+    if pages_per_chunk is None:
+        pages_per_chunk = PAGES_PER_READER_IN_CHUNK * int(source.get("readers", 4))
     last, finished = landing.progress(spark)
     chunks = 0
     while not finished:
@@ -118,7 +122,7 @@ def ingest_year(
     root: str,
     year: str,
     staging: str | None = None,
-    pages_per_chunk: int = DEFAULT_PAGES_PER_CHUNK,
+    pages_per_chunk: int | None = None,
     transport=None,
     stop_after_chunks: int | None = None,
 ) -> None:

@@ -303,7 +303,9 @@ def merge_records(stored: DataFrame, events: DataFrame) -> DataFrame:
     so applying events in any order, in any batches or twice gives the same records.
     """
     cols = [c for c in RAW_COLUMNS if c != "narrative"]
-    base = stored.select(*cols, F.lit(None).cast("long").alias("__event")).distinct()
+    # Copies of a stored record are equal in every column; the top-1 below keeps one of them,
+    # so no separate de-duplication (and no extra shuffle) is needed.
+    base = stored.select(*cols, F.lit(None).cast("long").alias("__event"))
     ev = events.select(*cols, F.col("event_id").alias("__event"))
     both = base.unionByName(ev)
     order = Window.partitionBy("record_id").orderBy(

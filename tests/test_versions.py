@@ -125,3 +125,14 @@ def test_table_plans_hold_no_python(spark, data_dir):
     for df in tables.split_tables(preferred).values():
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_keys_are_ranked_across_tasks_like_one_window(spark, data_dir):
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/filings.parquet")
+    plain = versions.version_rank(raw)
+    split = versions.version_rank(raw, hot_rows=3)
+    hot = raw.where(F.col("form_version").isin("Current", "Original")).groupBy("application_number").count()
+    assert hot.where("count > 3").count() > 0
+    pairs = lambda df: sorted((r["record_id"], r["version_rank"]) for r in df.select("record_id", "version_rank").collect())
+    assert pairs(split) == pairs(plain)
+    assert split.columns == plain.columns
