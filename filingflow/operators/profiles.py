@@ -73,8 +73,10 @@ def service_type_mix(raw: DataFrame) -> DataFrame:
     """Service lines and services per year, category and type over every line of each
     application's chosen version (Current if it has one, else Original).
 
-    Copies of a record are dropped and the version is chosen with two windows that both
-    partition by application, so the rows cross the network once.
+    Copies of a record collapse in a hash aggregate (combined map-side, so even a record
+    delivered very many times costs one row per task); each application's version is a
+    map-side-combined minimum joined back on the application, a join whose skewed partitions
+    adaptive execution can split.
     """
     cols = [
         "record_id",
@@ -86,15 +88,11 @@ def service_type_mix(raw: DataFrame) -> DataFrame:
         "quantity",
         "entities",
     ]
-    df = raw.where(F.col("form_version").isin(*PREFERRED_VERSIONS) & F.col(APPLICATION_KEY).isNotNull()).select(*cols)
-    df = df.withColumn("__priority", version_priority("form_version"))
-    copy = Window.partitionBy(APPLICATION_KEY, "record_id").orderBy("record_id")
-    app = Window.partitionBy(APPLICATION_KEY)
-    df = df.withColumn("__copy", F.row_number().over(copy)).withColumn(
-        "__chosen", F.min("__priority").over(app)
-    )
-    chosen = with_total_services(df.where((F.col("__copy") == 1) & (F.col("__priority") == F.col("__chosen"))))
-    return chosen.groupBy("funding_year", "service_category", "service_type").agg(
+    eligible = raw.where(F.col("form_version").isin(*PREFERRED_VERSIONS) & F.col(APPLICATION_KEY).isNotNull())
+    lines = eligible.select(*cols).distinct().withColumn("__priority", version_priority("form_version"))
+    chosen = lines.groupBy(APPLICATION_KEY).agg(F.min("__priority").alias("__priority"))
+    kept = with_total_services(lines.join(chosen, [APPLICATION_KEY, "__priority"]))
+    return kept.groupBy("funding_year", "service_category", "service_type").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(TOTAL_COLUMN).cast("long").alias("total_services")
     )
 
