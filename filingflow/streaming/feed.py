@@ -63,6 +63,15 @@ def ok_events(feed: DataFrame) -> DataFrame:
     return parsed_events(feed).where(F.col("status") == records.STATUS_OK).drop("status", "payload")
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch read in fewer partitions than the cluster has cores, spread over all of
+    them; a batch that already spans enough files is left as it is, so no shuffle is added."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        return batch.repartition(cores)
+    return batch
+
+
 def _run(writer, checkpoint: str, start: Callable):
     query = start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
     query.awaitTermination()
@@ -83,10 +92,8 @@ def land_feed(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> None:
     that batch; a batch replayed after a failure replaces exactly its own output, so stopping and
     restarting at any point lands every event once.
     """
-    parsed = parsed_events(feed)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+    def batch(events: DataFrame, batch_id: int) -> None:
+        df = parsed_events(spread(events)).persist()
         try:
             good = df.where(F.col("status") == records.STATUS_OK).select(*BRONZE_COLUMNS)
             (
@@ -104,7 +111,7 @@ def land_feed(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> None:
         finally:
             df.unpersist()
 
-    _run(parsed.writeStream.foreachBatch(batch), paths.checkpoint("landing"), lambda w: w.start())
+    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("landing"), lambda w: w.start())
 
 
 def read_bronze(spark: SparkSession, paths: FeedPaths) -> DataFrame:
