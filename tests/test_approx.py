@@ -59,3 +59,28 @@ def test_monthly_quantiles_rank_error(spark, data_dir):
             hi = rows - values[::-1].index(v)
             slack = 0.01 * rows
             assert lo - slack <= target <= hi + slack, (m, col, v, target, lo, hi)
+
+
+def test_feed_freshness_against_brute_force(spark, data_dir):
+    from filingflow.functions import event_time
+    from filingflow.operators import records
+    from filingflow.plans import insights
+    from filingflow.plans._sources import read_feed
+
+    got = {r["arrival_hour"]: r for r in insights.feed_freshness(spark, data_dir).collect()}
+    ev = records.parse_records(read_feed(spark, data_dir)).where("status = 'ok'")
+    lag = (F.unix_micros("received_at") - F.unix_micros(event_time("last_modified_date_time"))) / F.lit(1_000_000)
+    rows = ev.select(F.date_trunc("hour", "received_at").alias("h"), lag.alias("lag")).where("lag IS NOT NULL").collect()
+    groups: dict = {}
+    for h, v in rows:
+        groups.setdefault(h, []).append(v)
+    assert got.keys() == groups.keys()
+    for h, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[h]["events"] == n and got[h]["max_lag_seconds"] == values[-1]
+        for p, col in ((0.5, "median_lag_seconds"), (0.95, "p95_lag_seconds")):
+            v = got[h][col]
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= math.ceil(p * n) <= hi + 0.01 * n + 1

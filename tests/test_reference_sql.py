@@ -19,6 +19,7 @@ MODULES = [
     "filingflow.plans.jobs",
     "filingflow.plans.feed",
     "filingflow.plans.quality",
+    "filingflow.plans.insights",
 ]
 ORDERED = {"month_order"}
 DATASETS = ["sf0.01", "odd"]
