@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL that states, in DuckDB, what the queries return.
+"""Shared fragments of the result SQL that states, in DuckDB, what the queries return.
 
-Each query module composes its reference SQL from these pieces; the tests run it in DuckDB over
+Each query module composes its result SQL from these pieces; the tests run it in DuckDB over
 the same tables (registered as views ``filings``, ``filing_feed`` and ``audit_export``) and
 compare it with the Spark result.
 """

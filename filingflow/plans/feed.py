@@ -96,7 +96,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.schema_drift(read_feed(spark, data_dir), streams.declared_kinds())
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 
 
 def _field_sql(name: str, dtype) -> str:

@@ -423,7 +423,7 @@ def year_scoped_overwrite(spark: SparkSession, data_dir: str, year: str = DEFAUL
     return read_rfp_by_year(spark, root)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 
 _YEAR_ROWS_SQL = f"SELECT * FROM filings WHERE funding_year = '{DEFAULT_YEAR}'"
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it returns the rows that SQL states, both on a
+"""Every query that has result SQL beside it returns the rows that SQL states, both on a
 regular scale and on the small copy of the tables with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 @pytest.mark.parametrize("mod_name,name,dataset", list(_cases()))
-def test_query_matches_reference_sql(spark, data_root, mod_name, name, dataset):
+def test_query_matches_result_sql(spark, data_root, mod_name, name, dataset):
     folder = os.path.join(data_root, dataset)
     mod = importlib.import_module(mod_name)
     df = getattr(mod, name)(spark, folder)
