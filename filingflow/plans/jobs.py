@@ -65,6 +65,11 @@ class Landing:
     def progress_path(self) -> str:
         return f"{self.staging}/progress"
 
+    def landed_rows(self, spark: SparkSession) -> int:
+        """Records landed so far, from the progress table (no scan of the landed pages)."""
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(F.sum("rows")).first()
+        return int(row[0] or 0)
+
     def progress(self, spark: SparkSession) -> tuple[int, bool]:
         """(last page landed, end of data reached) from the progress table.
 
@@ -134,8 +139,9 @@ def ingest_year(
     landing = Landing(staging or f"{root.rstrip('/')}/staging/{year}")
     filtered = {**source, "where_column": "funding_year", "where_value": year}
     land_pages(spark, filtered, landing, pages_per_chunk, transport, stop_after_chunks)
-    records = lake.non_empty_guard(landed_records(spark, landing), f"extract of funding year {year}")
-    lake.write_raw(records, root, year, "json")
+    if landing.landed_rows(spark) == 0:
+        raise lake.EmptyExtractError(f"refusing to write an empty extract of funding year {year}")
+    lake.write_raw(landed_records(spark, landing), root, year, "json")
 
 
 def ingest_raw(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -172,10 +178,15 @@ def paged_scan_filtered(spark: SparkSession, data_dir: str, year: str = DEFAULT_
 # ------------------------------------------------------------------ the output layer of one year
 
 
-def preferred_once(preferred: DataFrame) -> DataFrame:
-    """Preferred rows computed once for every table: a reliable checkpoint in the shared folder
-    cuts the lineage, so a lost executor does not re-run the version choice."""
-    return preferred.checkpoint(eager=True)
+def preferred_once(preferred: DataFrame) -> tuple[DataFrame, int]:
+    """Preferred rows computed once for every table, and their number.
+
+    A reliable checkpoint in the shared folder cuts the lineage, so a lost executor does not re-run
+    the version choice; the rows are counted while the checkpoint is written.
+    """
+    counted = Observation("preferred_rows")
+    saved = preferred.observe(counted, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return saved, int(counted.get["rows"])
 
 
 def year_tables(preferred: DataFrame) -> dict[str, DataFrame]:
@@ -190,8 +201,9 @@ def write_year_layer(spark: SparkSession, raw: DataFrame, root: str, year: str)
 
     An empty result raises before anything is written, so earlier output stays.
     """
-    preferred = preferred_once(versions.preferred_version(raw))
-    lake.non_empty_guard(preferred, f"result of funding year {year}")
+    preferred, rows = preferred_once(versions.preferred_version(raw))
+    if rows == 0:
+        raise lake.EmptyExtractError(f"refusing to write an empty result of funding year {year}")
     lake.write_tables(year_tables(preferred), root, year)
     return preferred
 
@@ -203,16 +215,15 @@ def summarize_layer(spark: SparkSession, root: str, year: str) -> DataFrame:
     The parts are one-row aggregates combined by a union and a final aggregate, not by a join.
     """
     layer = lake.year_path(root, year)
-    inventory = lake.layer_inventory(spark, layer)
-    has_monthly = not inventory.where(F.col("table_name") == MONTHLY_TABLE).isEmpty()
+    # One row per table directory: a handful of rows, read once.
+    names = [r["table_name"] for r in lake.layer_inventory(spark, layer).select("table_name").collect()]
+    has_monthly = MONTHLY_TABLE in names
     month_cols = ["unknown_month", *MONTH_NAMES]
-    files = inventory.agg(
-        F.count(F.when(F.col("table_name") != MONTHLY_TABLE, 1)).cast("long").alias("total_files_created")
-    )
     apps = lake.read_table(spark, root, year, "rfp_table").agg(
-        reports.count_distinct_with_null("application_number").alias("rfps_analyzed")
+        F.lit(sum(1 for n in names if n != MONTHLY_TABLE)).cast("long").alias("total_files_created"),
+        reports.count_distinct_with_null("application_number").alias("rfps_analyzed"),
     )
-    parts = [files, apps]
+    parts = [apps]
     if has_monthly:
         parts.append(reports.month_pivot(lake.read_table(spark, root, year, MONTHLY_TABLE)))
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
