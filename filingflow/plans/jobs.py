@@ -31,6 +31,25 @@ PAGES_PER_READER_IN_CHUNK = 16
 PROGRESS_SCHEMA = "first_page int, last_page int, rows long, finished boolean"
 
 
+def progress_rows(spark: SparkSession, rows: list[tuple[int, int, int, bool]]) -> DataFrame:
+    """Progress rows built inside the JVM (no Python workers for a handful of values)."""
+    if not rows:
+        return spark.range(0).selectExpr(
+            "CAST(NULL AS INT) AS first_page", "CAST(NULL AS INT) AS last_page",
+            "CAST(NULL AS BIGINT) AS rows", "CAST(NULL AS BOOLEAN) AS finished",
+        )
+    frames = [
+        spark.range(1).select(
+            F.lit(a).cast("int").alias("first_page"),
+            F.lit(b).cast("int").alias("last_page"),
+            F.lit(n).cast("long").alias("rows"),
+            F.lit(done).alias("finished"),
+        )
+        for a, b, n, done in rows
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
 class IngestInterrupted(RuntimeError):
     """The ingest stopped on request after landing some chunks; rerun it to resume."""
 
@@ -75,7 +94,7 @@ class Landing:
 
         Appending no rows creates the table on a first run and leaves a resumed one unchanged.
         """
-        spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
+        progress_rows(spark, []).write.mode("append").parquet(self.progress_path)
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(
             F.max("last_page"), F.max("finished")
         ).first()
@@ -107,9 +126,9 @@ def land_pages(
         lake.year_overwrite(pages, landing.pages_path, PAGE_COLUMN)
         metrics = seen.get
         finished = metrics["rows"] == 0 or (metrics["max_page"] or 0) < end
-        spark.createDataFrame([(first, end, int(metrics["rows"]), finished)], PROGRESS_SCHEMA).write.mode(
-            "append"
-        ).parquet(landing.progress_path)
+        progress_rows(spark, [(first, end, int(metrics["rows"]), finished)]).write.mode("append").parquet(
+            landing.progress_path
+        )
         last = end
         chunks += 1
         if stop_after_chunks is not None and chunks >= stop_after_chunks and not finished:
