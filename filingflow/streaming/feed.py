@@ -181,11 +181,18 @@ def dedup_payloads(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> Da
     which bounds the lookup to the days the horizon reaches.
     """
     out = paths.sink("dedup")
-    parsed = parsed_events(feed).where(F.col("status") == records.STATUS_OK).select(
-        "event_id", "received_at", "payload"
-    )
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def batch(events: DataFrame, batch_id: int) -> None:
+        df = parsed_events(spread(events)).where(F.col("status") == records.STATUS_OK).select(
+            "event_id", "received_at", "payload"
+        )
+        df = df.persist()
+        try:
+            keep_first(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def keep_first(df: DataFrame, batch_id: int) -> None:
         first = (
             df.groupBy("payload")
             .agg(F.min(F.struct("received_at", "event_id")).alias("__first"))
@@ -208,7 +215,7 @@ def dedup_payloads(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> Da
                 raise
         _write_batch(first.withColumn("day", F.to_date("received_at")), out, batch_id, ("day",))
 
-    _run(parsed.writeStream.foreachBatch(batch), paths.checkpoint("dedup"), lambda w: w.start())
+    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("dedup"), lambda w: w.start())
     try:
         return spark.read.parquet(out).select("event_id", "received_at", "payload")
     except Exception as exc:
