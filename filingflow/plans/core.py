@@ -348,6 +348,9 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return reports.limit_rows(read_filings(spark, data_dir), n, order_by=["record_id"])
 
 
+LIMIT_ROWS_SQL = "SELECT * FROM filings ORDER BY record_id LIMIT 100"
+
+
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application-table row as JSON object text without NULL fields."""
     return reports.to_json_rows(normalize_filings(spark, data_dir))
