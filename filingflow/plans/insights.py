@@ -10,7 +10,7 @@ from filingflow.functions.dates import US_DATETIME_LAYOUT
 from filingflow.operators import audit, records
 from filingflow.operators.tables import TOTAL_COLUMN, with_total_services
 from filingflow.plans import _sql
-from filingflow.plans._sources import read_export, read_feed
+from filingflow.plans._sources import read_export, read_feed, read_filings
 from filingflow.plans.core import preferred_filings
 
 # Fields both sources carry, compared for applications both sides chose the same line of.
@@ -144,3 +144,85 @@ def feed_freshness(spark: SparkSession, data_dir: str, accuracy: int = 10000) ->
         q[1].cast("double").alias("p95_lag_seconds"),
         F.max("lag").cast("double").alias("max_lag_seconds"),
     )
+
+
+def entity_state_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed entities whose state is written in more than one way across their raw rows: the
+    number of spellings, the number of different states once case and spaces are set aside, and
+    the state most rows carry (ties by the smaller text) with its row count.
+
+    Rows are counted per (entity, spelling) first, combined map-side, so the largest entity
+    reaches the second grouping as a handful of rows.
+    """
+    raw = read_filings(spark, data_dir).where(
+        F.col("billed_entity_number").isNotNull() & F.col("billed_entity_state").isNotNull()
+    )
+    per_spelling = raw.groupBy("billed_entity_number", "billed_entity_state").agg(F.count(F.lit(1)).alias("n"))
+    norm = F.upper(F.trim(F.col("billed_entity_state")))
+    per_state = per_spelling.groupBy("billed_entity_number", norm.alias("state")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("spellings")
+    )
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("state").alias("state")))
+    out = per_state.groupBy("billed_entity_number").agg(
+        F.sum("spellings").cast("long").alias("spellings"),
+        F.count(F.lit(1)).cast("long").alias("states"),
+        best.alias("__best"),
+    )
+    return out.where(F.col("spellings") >= 2).select(
+        "billed_entity_number",
+        "spellings",
+        "states",
+        F.col("__best.state").alias("main_state"),
+        (-F.col("__best.neg")).cast("long").alias("main_state_rows"),
+    )
+
+
+ENTITY_STATE_DRIFT_SQL = """
+WITH s AS (
+  SELECT billed_entity_number, upper(trim(billed_entity_state)) AS state, count(*) AS n,
+         count(DISTINCT billed_entity_state) AS spellings
+  FROM filings WHERE billed_entity_number IS NOT NULL AND billed_entity_state IS NOT NULL
+  GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY billed_entity_number ORDER BY n DESC, state) AS k,
+         sum(spellings) OVER (PARTITION BY billed_entity_number) AS total_spellings,
+         count(*) OVER (PARTITION BY billed_entity_number) AS states
+  FROM s
+)
+SELECT billed_entity_number, CAST(total_spellings AS BIGINT) AS spellings, states, state AS main_state,
+       n AS main_state_rows
+FROM r WHERE k = 1 AND total_spellings >= 2
+"""
+
+
+def certification_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preferred applications per funding year and week of its filing window (week 0 starts
+    July 1 of the year before; the window ends March 31); certifications outside the window form
+    the NULL week. Only years written as four digits and dates that start with a valid ISO date
+    count."""
+    year = F.col("funding_year")
+    df = preferred_filings(spark, data_dir).where(year.rlike("^[0-9]{4}$")).select(
+        "funding_year", written_date("certified_date_time").alias("d")
+    )
+    y = year.cast("int")
+    start = F.concat(F.lpad((y - 1).cast("string"), 4, "0"), F.lit("-07-01")).try_cast("date")
+    end = F.concat(year, F.lit("-03-31")).try_cast("date")
+    d = F.col("d")
+    week = F.when((d >= start) & (d <= end), F.floor(F.datediff(d, start) / 7).cast("int"))
+    return (
+        df.where(d.isNotNull())
+        .groupBy("funding_year", week.alias("window_week"))
+        .agg(F.count(F.lit(1)).alias("applications"))
+    )
+
+
+CERTIFICATION_WINDOW_PROFILE_SQL = f"""
+SELECT funding_year,
+       CASE WHEN d BETWEEN make_date(y - 1, 7, 1) AND make_date(y, 3, 31)
+            THEN CAST(floor(date_diff('day', make_date(y - 1, 7, 1), d) / 7) AS INTEGER) END AS window_week,
+       count(*) AS applications
+FROM (SELECT funding_year, CAST(funding_year AS INTEGER) AS y, {_sql.iso_date('certified_date_time')} AS d
+      FROM ({_sql.preferred()}) WHERE regexp_matches(funding_year, '^[0-9]{{4}}$'))
+WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -196,12 +196,6 @@ def by_year_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/by_year/{table}"
 
 
-def write_by_year(tables: Mapping[str, DataFrame], root: str, year_col: str = "funding_year") -> None:
-    """Write tables partitioned by year; only the years present in each table are replaced."""
-    for name, df in tables.items():
-        year_overwrite(df.withColumn(YEAR_PARTITION, F.col(year_col)), by_year_path(root, name), YEAR_PARTITION)
-
-
 def read_by_year(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
     """A table of the many-year layer, all years, without the partition column."""
     return spark.read.schema(_with_year_partition(schema)).parquet(by_year_path(root, table)).drop(YEAR_PARTITION)
