@@ -63,9 +63,13 @@ def version_rank(
     if hot_rows is None:
         return eligible.withColumn(rank_col, F.row_number().over(w))
     counts = eligible.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_rows).select(*[F.col(k).alias(f"__hot_{k}") for k in keys])
-    # At most (rows / hot_rows) keys can be hot, so the hot-key table has a proven size bound.
-    hot = F.broadcast(hot)
+    # At most (rows / hot_rows) keys can be hot, so this set has a proven size bound; when it is
+    # empty the plain window is the whole plan.
+    hot_keys = [tuple(r) for r in counts.where(F.col("__n") > hot_rows).select(*keys).collect()]
+    if not hot_keys:
+        return eligible.withColumn(rank_col, F.row_number().over(w))
+    spark = df.sparkSession
+    hot = F.broadcast(spark.createDataFrame(hot_keys, ", ".join(f"__hot_{k} {eligible.schema[k].dataType.simpleString()}" for k in keys)))
     match = [F.col(k).eqNullSafe(F.col(f"__hot_{k}")) for k in keys]
     cold = eligible.join(hot, match, "left_anti").withColumn(rank_col, F.row_number().over(w))
     heavy = eligible.join(hot, match, "left_semi")

@@ -171,7 +171,8 @@ def ingest_raw(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) ->
 
 
 def ingest_raw_resume(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
-    """Land a funding year in a run stopped after its first chunk and then restarted."""
+    """Land a funding year in a run stopped after its first chunk (two small pages) and then
+    restarted with the usual chunk size; the restart continues after the last landed page."""
     root = run_dir(spark, "ingest-resume")
     source = {**filings_source(data_dir, limit=100), "readers": "2"}
     staging = f"{root}/staging/{year}"
@@ -179,7 +180,7 @@ def ingest_raw_resume(spark: SparkSession, data_dir: str, year: str = DEFAULT_YE
         ingest_year(spark, source, root, year, staging, pages_per_chunk=2, stop_after_chunks=1)
     except IngestInterrupted:
         pass
-    ingest_year(spark, source, root, year, staging, pages_per_chunk=2)
+    ingest_year(spark, source, root, year, staging)
     return lake.read_raw(spark, root, year)
 
 

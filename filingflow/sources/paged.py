@@ -70,9 +70,21 @@ class ParquetPages:
 
     _cache: dict[tuple, pa.Table] = {}
 
+    # Decoded row groups kept by one reader, so consecutive pages from one group read it once.
+    CACHED_ROW_GROUPS = 4
+
     def __init__(self, path: str, order_by: str = "record_id") -> None:
         self.path = path
         self.order_by = order_by
+        self._groups: dict[tuple[int, int], pa.Table] = {}
+
+    def _row_group(self, files: list[str], file_no: int, group: int) -> pa.Table:
+        key = (file_no, group)
+        if key not in self._groups:
+            if len(self._groups) >= self.CACHED_ROW_GROUPS:
+                self._groups.pop(next(iter(self._groups)))
+            self._groups[key] = pq.ParquetFile(files[file_no]).read_row_group(group)
+        return self._groups[key]
 
     def _files(self) -> list[str]:
         import pyarrow.dataset as ds
@@ -125,7 +137,7 @@ class ParquetPages:
             for g in groups:
                 base[g] = acc
                 acc += sizes[g]
-            data = pf.read_row_groups(groups)
+            data = pa.concat_tables([self._row_group(files, f, g) for g in groups])
             local = [base[group_of[r]] + r - bounds[group_of[r]] for _, r in items]
             parts.append(data.take(pa.array(local, pa.int64())))
             order += [pos for pos, _ in items]
