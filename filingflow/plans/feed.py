@@ -57,7 +57,8 @@ def feed_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and applications per hour of event time, events over two days late left out."""
-    return streams.hourly_arrivals(spark, _stream(spark, data_dir), _paths(spark, "feed-hourly"))
+    session = streams.stateful_session(spark)
+    return streams.hourly_arrivals(session, _stream(session, data_dir), _paths(spark, "feed-hourly"))
 
 
 def feed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def feed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_monthly_avg_stream(spark: SparkSession, data_dir: str, year: str = FEED_YEAR) -> DataFrame:
     """Monthly average of services requested of funding year ``year``, kept current from the feed."""
-    return streams.monthly_avg_stream(spark, _stream(spark, data_dir), _paths(spark, "feed-monthly"), year)
+    session = streams.stateful_session(spark)
+    return streams.monthly_avg_stream(session, _stream(session, data_dir), _paths(spark, "feed-monthly"), year)
 
 
 def feed_upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,20 @@ class FeedPaths:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
 
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a stateful stream whose state is split into ``state_partitions`` partitions
+    (default: one per core of the cluster).
+
+    A stream keeps its number of state partitions for life, so it is chosen here on purpose
+    rather than inherited from a batch-oriented shuffle setting. The session is a clone sharing
+    the same cluster; the caller's session settings are left as they are.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    clone = spark.newSession()
+    clone.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return clone
+
+
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of (event_id, received_at, payload), read with the declared schema."""
     reader = spark.readStream.schema(FEED_SCHEMA)
