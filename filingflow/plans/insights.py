@@ -226,3 +226,26 @@ FROM (SELECT funding_year, CAST(funding_year AS INTEGER) AS y, {_sql.iso_date('c
 WHERE d IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def contact_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, by e-mail address (trimmed, lower case), named on the preferred rows of more than
+    one billed entity: the number of entities and of applications they appear on.
+
+    Preferred rows are unique per application, so applications are a plain count.
+    """
+    email = F.lower(F.trim(F.col("contact_email")))
+    df = preferred_filings(spark, data_dir).where(F.col("contact_email").isNotNull())
+    out = df.groupBy(email.alias("contact_email")).agg(
+        F.count_distinct("billed_entity_number").alias("entities"),
+        F.count("application_number").alias("applications"),
+    )
+    return out.where(F.col("entities") >= 2)
+
+
+CONTACT_REUSE_SQL = f"""
+SELECT lower(trim(contact_email)) AS contact_email, count(DISTINCT billed_entity_number) AS entities,
+       count(application_number) AS applications
+FROM ({_sql.preferred()}) WHERE contact_email IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT billed_entity_number) >= 2
+"""
