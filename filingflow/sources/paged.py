@@ -199,9 +199,17 @@ def _text(value) -> str | None:
     return str(value)
 
 
+def _integer(value) -> int | None:
+    try:
+        return None if value is None or isinstance(value, bool) else int(str(value).strip())
+    except ValueError:
+        return None
+
+
 def records_to_arrow(records: list[dict], schema: pa.Schema = RAW_SCHEMA_ARROW) -> pa.Table:
     """Ragged records to an Arrow table of ``schema``: absent keys are NULL, unknown keys dropped,
-    numbers in text fields become their decimal text, a bare document string becomes its url."""
+    numbers in text fields become their decimal text, a bare document string becomes its url,
+    and an integer field that does not read as one is NULL."""
     columns = {}
     for field in schema:
         values = [r.get(field.name) for r in records]
@@ -209,7 +217,7 @@ def records_to_arrow(records: list[dict], schema: pa.Schema = RAW_SCHEMA_ARROW)
             values = [{"url": v} if isinstance(v, str) else (v if isinstance(v, dict) else None) for v in values]
             values = [None if v is None else {"url": _text(v.get("url"))} for v in values]
         elif pa.types.is_integer(field.type):
-            values = [None if v is None else int(v) for v in values]
+            values = [_integer(v) for v in values]
         else:
             values = [_text(v) for v in values]
         columns[field.name] = pa.array(values, field.type)

@@ -94,6 +94,7 @@ class DictPages:
             {"record_id": 1, "quantity": 7, "funding_year": 2026, "rfp_documents": "https://docs.example/x", "extra": 1},
             {"record_id": "2", "application_number": "A2", "rfp_documents": {"url": "u"}},
             {"record_id": 3},
+            {"record_id": "not a number", "application_number": "A4"},
         ]
         return rows[offset : offset + limit]
 
@@ -105,4 +106,5 @@ def test_ragged_records_fill_missing_fields_with_null(spark):
     assert got[1]["rfp_documents"]["url"] == "https://docs.example/x"
     assert got[2]["rfp_documents"]["url"] == "u" and got[2]["quantity"] is None
     assert got[3]["application_number"] is None
+    assert got[None]["application_number"] == "A4"
     assert records_to_arrow([]).num_rows == 0
