@@ -122,3 +122,35 @@ def test_rewriting_one_year_keeps_the_others(spark, scratch_dir):
 def test_preview_of_unknown_table_is_an_error(spark, data_dir):
     with pytest.raises(KeyError):
         jobs.preview_table(spark, data_dir, "stats_table")
+
+
+def test_validation_accounts_for_every_row(spark, data_dir, scratch_dir):
+    from filingflow.operators import quality
+    from filingflow.plans._sources import read_filings
+
+    raw = read_filings(spark, data_dir)
+    quality.validate(raw, f"{scratch_dir}/checked")
+    checked = spark.read.parquet(f"{scratch_dir}/checked")
+    assert checked.count() == raw.count()
+    clean = checked.where("quality = 'clean'")
+    assert clean.where(F.size("reasons") > 0).count() == 0
+    assert checked.where("quality = 'quarantine'").where(F.size("reasons") == 0).count() == 0
+    assert clean.where("form_version NOT IN ('Current', 'Original') OR application_number IS NULL").count() == 0
+
+
+def test_preview_rows_come_from_the_written_table(spark, scratch_dir):
+    import json
+    from collections import Counter
+
+    source, _ = _source(spark, scratch_dir, 400)
+    root = f"{scratch_dir}/layer"
+    jobs.load_year(spark, source, root, "2024")
+    table = lake.read_table(spark, root, "2024", "rfp_table")
+    preview = jobs.reports.to_json_rows(jobs.reports.limit_rows(table, 100))
+    got = Counter(json.dumps(json.loads(r["value"]), sort_keys=True) for r in preview.collect())
+    rows = Counter(
+        json.dumps({k: v for k, v in r.asDict().items() if v is not None}, sort_keys=True) for r in table.collect()
+    )
+    assert sum(got.values()) == min(100, table.count())
+    assert not got - rows
+    assert all(isinstance(json.loads(k)["total_services_requested"], int) for k in got)
