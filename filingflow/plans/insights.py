@@ -249,3 +249,33 @@ SELECT lower(trim(contact_email)) AS contact_email, count(DISTINCT billed_entity
 FROM ({_sql.preferred()}) WHERE contact_email IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT billed_entity_number) >= 2
 """
+
+
+def entity_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billed entity, applications and services requested by service category and type over
+    its preferred rows, with each pair's share of the entity's services (NULL when the entity's
+    total is zero).
+
+    The share's window runs over the per-(entity, category, type) aggregate, a few rows per entity.
+    """
+    per_kind = (
+        with_total_services(preferred_filings(spark, data_dir))
+        .where(F.col("billed_entity_number").isNotNull())
+        .groupBy("billed_entity_number", "service_category", "service_type")
+        .agg(F.count(F.lit(1)).alias("applications"), F.sum(TOTAL_COLUMN).cast("long").alias("total_services"))
+    )
+    entity_total = F.sum("total_services").over(Window.partitionBy("billed_entity_number"))
+    share = F.when(entity_total != 0, F.col("total_services") / entity_total)
+    return per_kind.withColumn("share", share.cast("double"))
+
+
+ENTITY_SERVICE_MIX_SQL = f"""
+WITH k AS (
+  SELECT billed_entity_number, service_category, service_type, count(*) AS applications,
+         CAST(sum({_sql.total_services()}) AS BIGINT) AS total_services
+  FROM ({_sql.preferred()}) WHERE billed_entity_number IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(total_services) OVER (PARTITION BY billed_entity_number) <> 0
+               THEN total_services / sum(total_services) OVER (PARTITION BY billed_entity_number) END AS share
+FROM k
+"""
