@@ -25,9 +25,11 @@ from filingflow.session import run_dir
 from filingflow.sources import lake
 from filingflow.sources.paged import PAGE_COLUMN, PAGED_SCHEMA, read_pages
 
-# Pages per landed chunk for each parallel reader: one chunk keeps every reader busy for a while
-# before progress is recorded.
+# Pages per landed chunk for each parallel reader: the first chunk keeps every reader busy for a
+# while before progress is recorded; later chunks double up to the largest size, so a long
+# extract takes a number of Spark jobs that grows only with the logarithm of its pages.
 PAGES_PER_READER_IN_CHUNK = 16
+MAX_PAGES_PER_READER_IN_CHUNK = 1024
 PROGRESS_SCHEMA = "first_page int, last_page int, rows long, finished boolean"
 
 
@@ -113,9 +115,12 @@ def land_pages(
 
     A chunk is one Spark job whose write replaces exactly its own page partitions, so a chunk
     interrupted before its progress row is written is fetched again without doubling any page.
+    Without ``pages_per_chunk`` the chunks start small and double; with it they keep that size.
     """
-    if pages_per_chunk is None:
-        pages_per_chunk = PAGES_PER_READER_IN_CHUNK * int(source.get("readers", 4))
+    readers = int(source.get("readers", 4))
+    growing = pages_per_chunk is None
+    if growing:
+        pages_per_chunk = PAGES_PER_READER_IN_CHUNK * readers
     last, finished = landing.progress(spark)
     chunks = 0
     while not finished:
@@ -131,6 +136,8 @@ def land_pages(
         )
         last = end
         chunks += 1
+        if growing:
+            pages_per_chunk = min(2 * pages_per_chunk, MAX_PAGES_PER_READER_IN_CHUNK * readers)
         if stop_after_chunks is not None and chunks >= stop_after_chunks and not finished:
             raise IngestInterrupted(f"stopped after {chunks} chunks at page {end}")
 

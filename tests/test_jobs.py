@@ -154,3 +154,14 @@ def test_preview_rows_come_from_the_written_table(spark, scratch_dir):
     assert sum(got.values()) == min(100, table.count())
     assert not got - rows
     assert all(isinstance(json.loads(k)["total_services_requested"], int) for k in got)
+
+
+def test_growing_chunks_land_every_page_once(spark, scratch_dir):
+    path = f"{scratch_dir}/source"
+    records(spark, 900, ("2024",)).repartition(2).write.parquet(path)
+    source = {"transport": "parquet", "path": path, "limit": "2", "readers": "1"}
+    landing = jobs.Landing(f"{scratch_dir}/staging")
+    jobs.land_pages(spark, source, landing)
+    sizes = [r["last_page"] - r["first_page"] + 1 for r in spark.read.parquet(landing.progress_path).orderBy("first_page").collect()]
+    assert sizes[:3] == [16, 32, 64]
+    assert multiset(jobs.landed_records(spark, landing)) == multiset(spark.read.parquet(path))
