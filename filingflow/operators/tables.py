@@ -47,24 +47,29 @@ def rfp_table(preferred: DataFrame) -> DataFrame:
     return df.select(*RFP_TABLE_COLUMNS)
 
 
-def keyed_table(preferred: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A fresh random ``unique_id`` plus ``columns`` copied unchanged, one row per preferred row."""
-    return preferred.select(surrogate_key().alias("unique_id"), *columns)
+def keyed_table(preferred: DataFrame, columns: Sequence[str], with_application: bool = False) -> DataFrame:
+    """A fresh random ``unique_id`` plus ``columns`` copied unchanged, one row per preferred row.
+
+    The random id links to nothing; ``with_application`` adds ``application_number`` as a key
+    back to the application table.
+    """
+    link = ["application_number"] if with_application else []
+    return preferred.select(surrogate_key().alias("unique_id"), *link, *columns)
 
 
-def billed_entities_table(preferred: DataFrame) -> DataFrame:
+def billed_entities_table(preferred: DataFrame, with_application: bool = False) -> DataFrame:
     """Random id plus the seven billed-entity fields; entities are not de-duplicated."""
-    return keyed_table(preferred, BILLED_ENTITY_COLUMNS)
+    return keyed_table(preferred, BILLED_ENTITY_COLUMNS, with_application)
 
 
-def contacts_table(preferred: DataFrame) -> DataFrame:
+def contacts_table(preferred: DataFrame, with_application: bool = False) -> DataFrame:
     """Random id plus the nine contact fields of each preferred row."""
-    return keyed_table(preferred, CONTACT_COLUMNS)
+    return keyed_table(preferred, CONTACT_COLUMNS, with_application)
 
 
-def services_table(preferred: DataFrame) -> DataFrame:
+def services_table(preferred: DataFrame, with_application: bool = False) -> DataFrame:
     """Random id plus category, type and service request id of each preferred row."""
-    return keyed_table(preferred, SERVICE_COLUMNS)
+    return keyed_table(preferred, SERVICE_COLUMNS, with_application)
 
 
 def split_tables(preferred: DataFrame) -> dict[str, DataFrame]:

@@ -50,3 +50,13 @@ def test_rows_to_json_parses_back_to_the_rows(spark, data_dir):
     got = [json.loads(r["value"]) for r in core.rows_to_json(spark, data_dir).collect()]
     assert all(isinstance(o["total_services_requested"], int) for o in got if "total_services_requested" in o)
     assert Counter(json.dumps(o, sort_keys=True) for o in got) == expected
+
+
+def test_keyed_tables_can_carry_the_application(spark, data_dir):
+    from filingflow.operators import tables
+
+    preferred = core.preferred_filings(spark, data_dir)
+    linked = tables.services_table(preferred, with_application=True)
+    assert linked.columns == ["unique_id", "application_number", *SERVICE_COLUMNS]
+    pairs = Counter((r["application_number"], r["service_request_id"]) for r in linked.collect())
+    assert pairs == Counter((r[0], r[1]) for r in preferred.select("application_number", "service_request_id").collect())
