@@ -52,7 +52,8 @@ def feed_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct parsed payload once, at its first arrival."""
-    return streams.dedup_payloads(spark, _stream(spark, data_dir), _paths(spark, "feed-dedup"))
+    session = streams.stateful_session(spark)
+    return streams.dedup_payloads(session, _stream(session, data_dir), _paths(spark, "feed-dedup"))
 
 
 def feed_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
