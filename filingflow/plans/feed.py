@@ -74,17 +74,17 @@ def feed_monthly_avg_stream(spark: SparkSession, data_dir: str, year: str = FEED
 
 
 def feed_upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application table after merging every landed feed record into the stored records.
+    """The application table after merging every feed record into the stored records.
 
-    The feed is landed exactly once by the streaming job; the merged records are written as the
-    new stored table and normalised from there.
+    The stored records start as the filings (one row per record id) partitioned by record-id
+    bucket; the feed is applied as a stream, each micro-batch rewriting only the buckets its
+    records fall in; the application table is then normalised from the stored records.
     """
     paths = _paths(spark, "feed-upsert")
-    streams.land_feed(spark, _stream(spark, data_dir), paths)
-    merged = streams.merge_records(read_filings(spark, data_dir), streams.read_bronze(spark, paths))
-    merged.write.mode("overwrite").parquet(paths.sink("records"))
-    stored = spark.read.schema(merged.schema).parquet(paths.sink("records"))
-    return tables.rfp_table(preferred_version(stored))
+    buckets = 4 * spark.sparkContext.defaultParallelism
+    streams.store_records(read_filings(spark, data_dir), paths.sink("records"), buckets)
+    streams.upsert_stream(spark, _stream(spark, data_dir), paths, buckets)
+    return tables.rfp_table(preferred_version(streams.read_records(spark, paths.sink("records"))))
 
 
 def feed_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

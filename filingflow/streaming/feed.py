@@ -18,13 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from filingflow.functions import event_time
 from filingflow.functions.rows import PREFERRED_VERSIONS, version_priority
 from filingflow.operators import records, reports, tables
-from filingflow.schema import FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_COLUMNS
+from filingflow.schema import FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 LATE_AFTER = "2 days"
 LATE_AFTER_SECONDS = 2 * 24 * 3600
@@ -322,24 +323,95 @@ def monthly_avg_stream(spark: SparkSession, feed: DataFrame, paths: FeedPaths, y
 # ------------------------------------------------------------------ batch views of the feed
 
 
+RECORD_COLUMNS = [c for c in RAW_COLUMNS if c != "narrative"]
+SOURCE_EVENT = "source_event"
+BUCKET = "bucket"
+
+
+def _latest_per_record(df: DataFrame) -> DataFrame:
+    """Per record id the row with the latest modification text (NULL oldest), ties to the larger
+    source event (stored rows, with no event, rank below every event). A top-1, so copies of a
+    record are reduced map-side before the shuffle."""
+    order = Window.partitionBy("record_id").orderBy(
+        F.col("last_modified_date_time").desc_nulls_last(), F.col(SOURCE_EVENT).desc_nulls_last()
+    )
+    return df.withColumn("__r", F.row_number().over(order)).where(F.col("__r") == 1).drop("__r")
+
+
 def merge_records(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply feed records to stored records, keyed by record id.
+    """Apply feed records to stored records, keyed by record id, in one pass.
 
     A record replaces the stored one when its ``last_modified_date_time`` text is later (NULL
     oldest), ties going to the larger event id (stored rows rank below every event); new record
     ids are added; stored rows no event touches are kept. The winner per record id is a top-1,
     so applying events in any order, in any batches or twice gives the same records.
     """
-    cols = [c for c in RAW_COLUMNS if c != "narrative"]
-    # Copies of a stored record are equal in every column; the top-1 below keeps one of them,
-    # so no separate de-duplication (and no extra shuffle) is needed.
-    base = stored.select(*cols, F.lit(None).cast("long").alias("__event"))
-    ev = events.select(*cols, F.col("event_id").alias("__event"))
-    both = base.unionByName(ev)
-    order = Window.partitionBy("record_id").orderBy(
-        F.col("last_modified_date_time").desc_nulls_last(), F.col("__event").desc_nulls_last()
+    # Copies of a stored record are equal in every column; the top-1 keeps one of them, so no
+    # separate de-duplication (and no extra shuffle) is needed.
+    base = stored.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias(SOURCE_EVENT))
+    ev = events.select(*RECORD_COLUMNS, F.col("event_id").alias(SOURCE_EVENT))
+    return _latest_per_record(base.unionByName(ev)).drop(SOURCE_EVENT)
+
+
+def record_bucket(buckets: int) -> Column:
+    """Hash bucket of the record id: the unit the stored records are rewritten in."""
+    return F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
+
+
+def stored_schema() -> StructType:
+    fields = [f for f in RAW_SCHEMA.fields if f.name != "narrative"]
+    return StructType([*fields, StructField(SOURCE_EVENT, LongType()), StructField(BUCKET, IntegerType())])
+
+
+def store_records(records_df: DataFrame, path: str, buckets: int) -> None:
+    """Write the stored records, one row per record id, partitioned by record-id bucket."""
+    base = records_df.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias(SOURCE_EVENT))
+    latest = _latest_per_record(base).withColumn(BUCKET, record_bucket(buckets))
+    latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def upsert_events(spark: SparkSession, events: DataFrame, path: str, buckets: int) -> None:
+    """Merge parsed feed events into the stored records, rewriting only the buckets they touch.
+
+    The touched buckets are read, merged with the events by the same top-1 rule as
+    ``merge_records`` and replaced with a dynamic partition overwrite; other buckets are not read
+    or written. Applying the same events again leaves the records as they are.
+    """
+    ev = events.select(*RECORD_COLUMNS, F.col("event_id").alias(SOURCE_EVENT)).withColumn(
+        BUCKET, record_bucket(buckets)
     )
-    return both.withColumn("__r", F.row_number().over(order)).where(F.col("__r") == 1).drop("__r", "__event")
+    ev = ev.persist()
+    try:
+        # At most ``buckets`` values.
+        touched = [r[0] for r in ev.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.schema(stored_schema()).parquet(path).where(F.col(BUCKET).isin(touched))
+        merged = _latest_per_record(current.unionByName(ev))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    finally:
+        ev.unpersist()
+
+
+def upsert_stream(spark: SparkSession, feed: DataFrame, paths: FeedPaths, buckets: int) -> None:
+    """Keep the stored records under ``paths.sink("records")`` current from the feed, micro-batch by
+    micro-batch; broken payloads are skipped. A replayed batch merges the same events again,
+    which changes nothing."""
+
+    def batch(events: DataFrame, batch_id: int) -> None:
+        upsert_events(spark, ok_events(spread(events)), paths.sink("records"), buckets)
+
+    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("upsert"), lambda w: w.start())
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The stored records, without the bookkeeping columns."""
+    return spark.read.schema(stored_schema()).parquet(path).drop(SOURCE_EVENT, BUCKET)
 
 
 def latest_per_application(events: DataFrame) -> DataFrame:

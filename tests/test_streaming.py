@@ -82,3 +82,22 @@ def test_stateful_answers_over_several_batches_equal_batch_answers(spark, data_d
     assert multiset(hourly) == multiset(hourly_once)
     monthly_once = streams.monthly_avg_stream(spark, streams.read_feed_stream(spark, os.path.join(data_dir, "filing_feed.parque[t]")), streams.FeedPaths(root + "/m1"), "2026")
     assert multiset(monthly) == multiset(monthly_once)
+
+
+def test_incremental_upsert_equals_one_merge_and_ignores_replays(spark, data_dir, scratch_dir):
+    from filingflow.plans._sources import read_filings
+
+    src = _feed_parts(spark, data_dir, os.path.join(scratch_dir, "src"))
+    inbox = os.path.join(scratch_dir, "inbox")
+    _stage(spark, src, inbox, 3)
+    paths = streams.FeedPaths(os.path.join(scratch_dir, "out"))
+    store = paths.sink("records")
+    streams.store_records(read_filings(spark, data_dir), store, buckets=8)
+    streams.upsert_stream(spark, _stream(spark, inbox), paths, buckets=8)
+    once = multiset(streams.read_records(spark, store))
+    replay = records.parse_records(spark.read.parquet(src[1])).where("status = 'ok'")
+    streams.upsert_events(spark, replay, store, buckets=8)
+    assert multiset(streams.read_records(spark, store)) == once
+    events = records.parse_records(read_feed(spark, data_dir)).where("status = 'ok'")
+    merged = streams.merge_records(read_filings(spark, data_dir), events)
+    assert once == multiset(merged.select(*streams.RECORD_COLUMNS))
