@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingflow.functions import iso_date
 from filingflow.operators import records, tables
 from filingflow.operators.versions import preferred_version
 from filingflow.plans import _sql
@@ -221,3 +222,40 @@ def _schema_drift_sql() -> str:
 
 
 FEED_SCHEMA_DRIFT_SQL = _schema_drift_sql()
+
+
+def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose latest feed record was modified after their stored preferred row:
+    the stored and the feed modification texts and the days between them (dates as written).
+
+    Both sides hold one row per application, so the join is one-to-one.
+    """
+    events = records.parse_records(read_feed(spark, data_dir)).where(F.col("status") == records.STATUS_OK)
+    latest = streams.latest_per_application(events).select(
+        "application_number", F.col("last_modified_date_time").alias("feed_modified")
+    )
+    stored = preferred_filings(spark, data_dir).where(F.col("application_number").isNotNull()).select(
+        "application_number", "funding_year", F.col("last_modified_date_time").alias("stored_modified")
+    )
+    j = stored.join(latest, "application_number")
+    behind = F.datediff(iso_date("feed_modified"), iso_date("stored_modified"))
+    return j.where(F.col("feed_modified") > F.coalesce(F.col("stored_modified"), F.lit(""))).select(
+        "application_number", "funding_year", "stored_modified", "feed_modified", behind.cast("int").alias("days_behind")
+    )
+
+
+FEED_BACKLOG_SQL = f"""
+WITH {_FEED_SQL},
+latest AS (
+  SELECT * FROM (
+    SELECT application_number, last_modified_date_time AS feed_modified,
+           row_number() OVER (PARTITION BY application_number
+                              ORDER BY last_modified_date_time DESC NULLS LAST, event_id DESC) AS rn
+    FROM ev WHERE application_number IS NOT NULL
+  ) WHERE rn = 1
+), p AS ({_sql.preferred()})
+SELECT p.application_number, p.funding_year, p.last_modified_date_time AS stored_modified, l.feed_modified,
+       CAST(date_diff('day', {_sql.iso_date('p.last_modified_date_time')}, {_sql.iso_date('l.feed_modified')}) AS INTEGER) AS days_behind
+FROM p JOIN latest l ON p.application_number = l.application_number
+WHERE l.feed_modified > coalesce(p.last_modified_date_time, '')
+"""
