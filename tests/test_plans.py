@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-from filingflow.plans import core
+from filingflow.plans import core, feed
 
 LAZY_MODULES = [
     "filingflow.plans.core",
@@ -30,7 +30,11 @@ def _queries():
                 yield pytest.param(fn, id=name)
 
 
-@pytest.mark.parametrize("query", list(_queries()))
+# Batch views of the feed (the streaming ones write through sinks instead).
+FEED_VIEWS = [feed.records_to_table, feed.feed_cancellations, feed.feed_schema_drift, feed.feed_backlog]
+
+
+@pytest.mark.parametrize("query", list(_queries()) + [pytest.param(f, id=f.__name__) for f in FEED_VIEWS])
 def test_no_pairwise_joins_and_no_python_per_row(spark, data_dir, query):
     plan = query(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
