@@ -136,3 +136,21 @@ def test_hot_keys_are_ranked_across_tasks_like_one_window(spark, data_dir):
     pairs = lambda df: sorted((r["record_id"], r["version_rank"]) for r in df.select("record_id", "version_rank").collect())
     assert pairs(split) == pairs(plain)
     assert split.columns == plain.columns
+
+
+def test_hot_null_key_group_is_ranked_like_one_window(spark):
+    # Made-up records: the NULL application key holds a third of all rows, one key another third.
+    n = 600
+    df = spark.range(n).select(
+        F.col("id").alias("record_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, F.lit("HOT"))
+        .otherwise(F.concat(F.lit("A"), (F.col("id") % 17).cast("string"))).alias("application_number"),
+        F.when(F.col("id") % 4 == 0, F.lit("Current")).otherwise(F.lit("Original")).alias("form_version"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("service_request_id"),
+    )
+    for f in RAW_SCHEMA.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    df = df.select(*RAW_SCHEMA.fieldNames())
+    pairs = lambda d: sorted((r["record_id"], r["version_rank"]) for r in d.select("record_id", "version_rank").collect())
+    assert pairs(versions.version_rank(df, hot_rows=50)) == pairs(versions.version_rank(df))
