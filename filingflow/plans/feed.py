@@ -259,3 +259,42 @@ SELECT p.application_number, p.funding_year, p.last_modified_date_time AS stored
 FROM p JOIN latest l ON p.application_number = l.application_number
 WHERE l.feed_modified > coalesce(p.last_modified_date_time, '')
 """
+
+
+def feed_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose feed records turn Cancelled back into Certified: the time of the first
+    cancellation and of the first certification after it (records ordered by modification text,
+    NULL oldest, then event id).
+
+    The first cancellation per application is an aggregate joined back to that application's
+    events; both steps combine rows per application before the shuffle.
+    """
+    ev = records.parse_records(read_feed(spark, data_dir)).where(
+        (F.col("status") == records.STATUS_OK) & F.col("application_number").isNotNull()
+    )
+    key = F.struct(F.coalesce("last_modified_date_time", F.lit("")).alias("t"), F.col("event_id").alias("e"))
+    ev = ev.select("application_number", "fcc_form_470_status", key.alias("k"), "last_modified_date_time")
+    cancels = ev.where(F.col("fcc_form_470_status") == "Cancelled").groupBy("application_number").agg(
+        F.min(F.struct("k", "last_modified_date_time")).alias("c")
+    )
+    later = ev.where(F.col("fcc_form_470_status") == "Certified").join(cancels, "application_number")
+    later = later.where(F.col("k") > F.col("c.k"))
+    return later.groupBy("application_number").agg(
+        F.first("c.last_modified_date_time").alias("cancelled_at"),
+        F.min(F.struct("k", "last_modified_date_time"))["last_modified_date_time"].alias("reopened_at"),
+    )
+
+
+FEED_REOPENED_SQL = f"""
+WITH {_FEED_SQL},
+e AS (SELECT application_number, fcc_form_470_status AS s, coalesce(last_modified_date_time, '') AS t, event_id,
+             last_modified_date_time AS lm
+      FROM ev WHERE application_number IS NOT NULL),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY application_number ORDER BY t, event_id) AS rn
+                     FROM e WHERE s = 'Cancelled') WHERE rn = 1),
+r AS (SELECT e.application_number, c.lm AS cancelled_at, e.lm AS reopened_at,
+             row_number() OVER (PARTITION BY e.application_number ORDER BY e.t, e.event_id) AS rn
+      FROM e JOIN c ON e.application_number = c.application_number
+      WHERE e.s = 'Certified' AND (e.t > c.t OR (e.t = c.t AND e.event_id > c.event_id)))
+SELECT application_number, cancelled_at, reopened_at FROM r WHERE rn = 1
+"""

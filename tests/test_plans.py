@@ -31,7 +31,13 @@ def _queries():
 
 
 # Batch views of the feed (the streaming ones write through sinks instead).
-FEED_VIEWS = [feed.records_to_table, feed.feed_cancellations, feed.feed_schema_drift, feed.feed_backlog]
+FEED_VIEWS = [
+    feed.records_to_table,
+    feed.feed_cancellations,
+    feed.feed_schema_drift,
+    feed.feed_backlog,
+    feed.feed_reopened,
+]
 
 
 @pytest.mark.parametrize("query", list(_queries()) + [pytest.param(f, id=f.__name__) for f in FEED_VIEWS])
