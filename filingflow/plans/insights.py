@@ -279,3 +279,18 @@ SELECT *, CASE WHEN sum(total_services) OVER (PARTITION BY billed_entity_number)
                THEN total_services / sum(total_services) OVER (PARTITION BY billed_entity_number) END AS share
 FROM k
 """
+
+
+def applicant_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preferred applications and services requested per applicant type and funding year (NULL a
+    group each); a grouped aggregate combined map-side."""
+    df = with_total_services(preferred_filings(spark, data_dir))
+    return df.groupBy("applicant_type", "funding_year").agg(
+        F.count(F.lit(1)).alias("applications"), F.sum(TOTAL_COLUMN).cast("long").alias("total_services")
+    )
+
+
+APPLICANT_TYPE_PROFILE_SQL = f"""
+SELECT applicant_type, funding_year, count(*) AS applications, CAST(sum({_sql.total_services()}) AS BIGINT) AS total_services
+FROM ({_sql.preferred()}) GROUP BY applicant_type, funding_year
+"""
