@@ -1,8 +1,8 @@
 """Connected components of links held in a DataFrame, by contraction on the executors.
 
-Every round each vertex moves to the neighbour of smallest random priority, and links are rewritten
-between the places moved to. A round removes a constant share of the vertices on average, so chains
-take logarithmically many rounds. Sums run before each shuffle, so a vertex with very many links does
+Every round each vertex moves to the neighbour of smallest priority, and links are rewritten between the
+places moved to. Priorities are the ids themselves in even rounds, which contracts a group around its
+smallest id at once, and random in odd ones, so that long chains take logarithmically many rounds. Sums run before each shuffle, so a vertex with very many links does
 not gather them in one task, and each round's links are cut off with a checkpoint in the shared folder.
 """
 
@@ -24,7 +24,9 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     edges = edges.distinct().checkpoint()
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        priority = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(len(steps))).alias("h"), F.col(c).alias("id"))
+        turn = len(steps)
+        chance = lambda c: F.xxhash64(F.col(c), F.lit(turn)) if turn % 2 else F.lit(0)
+        priority = lambda c: F.struct(chance(c).alias("h"), F.col(c).alias("id"))
         both = edges.select("a", "b").union(edges.select("b", "a"))
         step = (
             both.groupBy(F.col("a").alias("at"))

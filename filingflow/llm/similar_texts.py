@@ -4,7 +4,8 @@ Two sets are linked when they share at least four fifths of their union. Sets of
 at most ``k`` shingles then. The shingle domain is dealt into groups, enough that one group holds at
 most one of the differences, and each group into parts. For every group, all subsets that leave out one
 part are enumerated, and each gives a signature: linked sets share at least one. Signatures are joined,
-and every pair they bring together is verified on the whole texts.
+and every pair they bring together is verified, first on small sketches that bound the difference, then on
+the whole texts.
 
 For sets of more than ``DOMAIN`` shingles a band looks only at a fixed share of the domain, so that a
 long text has no more signatures than a short one. There, a pair at the very threshold is missed with a
@@ -39,7 +40,11 @@ SETS = (
     .add("high", LongType())
     .add("low", LongType())
     .add("signatures", ArrayType(LongType()))
+    .add("sketch", ArrayType(LongType()))
 )
+#: Bits of a sketch. Each says whether an odd number of shingles falls on it, so two sets differ in at
+#: least as many shingles as their sketches do in bits.
+SKETCH = 512
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -88,7 +93,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(SETS)
 def described(column: pa.Array) -> pa.Array:
-    """Size, 128-bit digest and signatures of each text's shingle set."""
+    """Size, 128-bit digest, signatures and sketch of each text's shingle set."""
     sets = shingle_sets(column)
     total = lambda salt: pa.array(
         np.array([hashing.mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
@@ -96,9 +101,15 @@ def described(column: pa.Array) -> pa.Array:
     each = [signatures(s) for s in sets]
     ends = np.concatenate([[0], np.cumsum([len(e) for e in each])]).astype(np.int32)
     flat = np.concatenate([*each, np.zeros(0, np.uint64)]).view(np.int64)
+    odd = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1) for s in sets]
+    sketches = np.concatenate([*odd, np.zeros(0, np.uint8)]).astype(np.uint8).view(np.int64)
+    places = np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH // 64)
     return pa.StructArray.from_arrays(
-        [pa.array([len(s) for s in sets], pa.int64()), total(1), total(2), pa.ListArray.from_arrays(ends, flat)],
-        ["n_shingles", "high", "low", "signatures"],
+        [
+            pa.array([len(s) for s in sets], pa.int64()), total(1), total(2),
+            pa.ListArray.from_arrays(ends, flat), pa.ListArray.from_arrays(places, sketches),
+        ],
+        ["n_shingles", "high", "low", "signatures", "sketch"],
     )
 
 
@@ -135,7 +146,8 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
         .select("own", "signature", "first")
         .checkpoint()
     )
-    texts = rows.join(shared.select(F.col("own.node").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    wanted = shared.select(F.col("own.node").alias("doc_id")).distinct().join(sets.select("doc_id", "sketch"), "doc_id")
+    texts = rows.join(wanted, "doc_id").checkpoint()
     groups = components(verified(shared.select(F.col("first").alias("x"), F.col("own").alias("y")), texts), "a", "b")
     placed = shared.join(groups, F.col("own.node") == F.col("id"), "left").select(
         "signature", "own", F.coalesce("component_id", "own.node").alias("at")
@@ -164,7 +176,13 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are alike, among pairs of nodes ``x`` and ``y`` with their set sizes."""
     near = F.least("x.n", "y.n") * LEAST[1] >= F.greatest("x.n", "y.n") * LEAST[0]
-    pairs = pairs.where(near & (F.col("x") != F.col("y"))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.distinct().join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b").checkpoint()
+    pairs = pairs.where(near & (F.col("x") != F.col("y"))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("n")
+    )
+    side = lambda name, column: texts.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
+    possible = differing * (LEAST[1] + LEAST[0]) <= F.col("n") * (LEAST[1] - LEAST[0])
+    close = pairs.distinct().join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").where(possible).select("a", "b")
+    both = close.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    return both.where(alike("text_a", "text_b")).select("a", "b").distinct().checkpoint()
