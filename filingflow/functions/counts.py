@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from filingflow.functions._util import as_col
 
 # Optional spaces, optional sign, integer digits, optional '.' plus digits, optional spaces.
-_WITH_INTEGER_PART = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+_WITH_INTEGER_PART = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 # Optional spaces, optional sign, a '.' with optional digits and no integer digits.
-_FRACTION_ONLY = r"^ *[+-]?\.[0-9]* *$"
+_FRACTION_ONLY = r"^ *[+-]?\.[0-9]* *\z"
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -71,7 +71,7 @@ def monthly_certifications(preferred: DataFrame) -> DataFrame:
 
     The month grid is made per year with ``sequence``, so no cross join is needed.
     """
-    df = preferred.where(F.col("funding_year").rlike("^[0-9]{4}$")).select(
+    df = preferred.where(F.col("funding_year").rlike(r"^[0-9]{4}\z")).select(
         F.col("funding_year").cast("int").alias("year"),
         F.month(iso_date("certified_date_time")).alias("month"),
     )

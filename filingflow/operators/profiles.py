@@ -164,7 +164,7 @@ def late_certifications(preferred: DataFrame) -> DataFrame:
     is positive after the end and negative before the start.
     """
     year = F.col("funding_year")
-    df = preferred.where(year.rlike("^[0-9]{4}$")).select(
+    df = preferred.where(year.rlike(r"^[0-9]{4}\z")).select(
         APPLICATION_KEY, "funding_year", iso_date("certified_date_time").alias("certified_date")
     )
     df = df.where(F.col("certified_date").isNotNull())

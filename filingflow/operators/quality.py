@@ -20,7 +20,7 @@ def rules() -> list[tuple[str, Column]]:
         ("bad_version", ~F.coalesce(F.col("form_version").isin(*PREFERRED_VERSIONS), F.lit(False))),
         ("bad_quantity", quantity.isNotNull() & lenient_int(quantity).isNull()),
         ("bad_certified", certified.isNotNull() & month_of(certified).isNull()),
-        ("bad_year", ~F.coalesce(F.col("funding_year").rlike("^[0-9]{4}$"), F.lit(False))),
+        ("bad_year", ~F.coalesce(F.col("funding_year").rlike(r"^[0-9]{4}\z"), F.lit(False))),
     ]
 
 

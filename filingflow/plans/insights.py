@@ -201,7 +201,7 @@ def certification_window_profile(spark: SparkSession, data_dir: str) -> DataFram
     the NULL week. Only years written as four digits and dates that start with a valid ISO date
     count."""
     year = F.col("funding_year")
-    df = preferred_filings(spark, data_dir).where(year.rlike("^[0-9]{4}$")).select(
+    df = preferred_filings(spark, data_dir).where(year.rlike(r"^[0-9]{4}\z")).select(
         "funding_year", written_date("certified_date_time").alias("d")
     )
     y = year.cast("int")

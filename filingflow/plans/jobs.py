@@ -7,6 +7,7 @@ unless a layer root is given, and never removes anything it did not create in th
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -160,9 +161,10 @@ def ingest_year(
     """Fetch funding year ``year`` (filtered by the source) and publish it to the raw layer.
 
     The extract is refused when empty, before the raw layer is touched; publishing replaces only
-    the year's own partition. Passing the ``staging`` folder of an interrupted run resumes it.
+    the year's own partition. Every run fetches afresh into a staging folder of its own; passing the
+    ``staging`` folder of an interrupted run resumes it.
     """
-    landing = Landing(staging or f"{root.rstrip('/')}/staging/{year}")
+    landing = Landing(staging or f"{root.rstrip('/')}/staging/{year}-{uuid.uuid4().hex}")
     filtered = {**source, "where_column": "funding_year", "where_value": year}
     land_pages(spark, filtered, landing, pages_per_chunk, transport, stop_after_chunks)
     if landing.landed_rows(spark) == 0:
@@ -216,6 +218,17 @@ def preferred_once(preferred: DataFrame) -> tuple[DataFrame, int]:
     return saved, int(counted.get["rows"])
 
 
+def normalize_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the application, billed-entity, contact and service tables of all years from one choice of
+    preferred rows, and return the application table as written."""
+    raw = read_filings(spark, data_dir).drop("narrative")
+    preferred, _ = preferred_once(versions.preferred_version(raw))
+    root = run_dir(spark, "normalize")
+    for name, table in tables.split_tables(preferred).items():
+        table.write.parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/rfp_table")
+
+
 def year_tables(preferred: DataFrame) -> dict[str, DataFrame]:
     """The five output tables of one year from the same preferred rows."""
     out = tables.split_tables(preferred)
@@ -228,7 +241,7 @@ def write_year_layer(spark: SparkSession, raw: DataFrame, root: str, year: str)
 
     An empty result raises before anything is written, so earlier output stays.
     """
-    preferred, rows = preferred_once(versions.preferred_version(raw))
+    preferred, rows = preferred_once(versions.preferred_version(raw.drop("narrative")))
     if rows == 0:
         raise lake.EmptyExtractError(f"refusing to write an empty result of funding year {year}")
     lake.write_tables(year_tables(preferred), root, year)

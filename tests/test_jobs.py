@@ -34,6 +34,19 @@ def test_ingest_lands_the_year_and_replaces_only_it(spark, scratch_dir):
     assert multiset(lake.read_raw(spark, root, "2023")) == y2023
 
 
+def test_every_run_fetches_again(spark, scratch_dir):
+    source, path = _source(spark, scratch_dir, 60)
+    root = f"{scratch_dir}/layer"
+    with pytest.raises(lake.EmptyExtractError):
+        jobs.ingest_year(spark, source, root, "2025")
+    jobs.ingest_year(spark, source, root, "2024")
+    records(spark, 90, ("2024", "2025")).write.mode("append").parquet(path)
+    for year in ("2024", "2025"):
+        jobs.ingest_year(spark, source, root, year)
+        expected = spark.read.parquet(path).where(f"funding_year = '{year}'")
+        assert multiset(lake.read_raw(spark, root, year)) == multiset(expected)
+
+
 def test_empty_extract_fails_before_any_write(spark, scratch_dir):
     source, _ = _source(spark, scratch_dir, 50)
     root = f"{scratch_dir}/layer"
