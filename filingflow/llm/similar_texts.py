@@ -8,14 +8,19 @@ and every pair they bring together is verified, first on small sketches that bou
 the whole texts.
 
 For sets of more than ``DOMAIN`` shingles a band looks only at a fixed share of the domain, so that a
-long text has no more signatures than a short one. There, a pair at the very threshold is missed with a
-chance below one in 100,000; a pair well above it practically never.
+long text has no more signatures than a short one, and a signature stands for two shingles at least, as
+one alone mostly comes from a passage that unlike texts share. There, a pair at the very threshold is
+missed with a chance of about one in 100,000; a pair well above it practically never.
 
 Texts with equal sets are one node from the start, so exact copies are never paired.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -33,6 +38,8 @@ LEAST = (4, 5)
 DOMAIN = 128
 #: Signatures a band has at least.
 SIGNATURES = 32
+#: Upper ends of the size bands, each about 1.4 times the one before.
+ENDS = sorted({ceil(2 ** (k / 2)) for k in range(90)})
 ORDER = 0xD6E8FEB86659FD93
 SETS = (
     StructType()
@@ -45,6 +52,8 @@ SETS = (
 #: Bits of a sketch. Each says whether an odd number of shingles falls on it, so two sets differ in at
 #: least as many shingles as their sketches do in bits.
 SKETCH = 512
+#: Members of one signature that are compared with each other in one task, and sketches compared at a time.
+BLOCK, COMPARED = 2048, 1 << 18
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -67,8 +76,8 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
 
 def bands(size: int) -> list[int]:
     """Upper ends of the size bands where a set looks for partners: its own, and the next if a partner may lie there."""
-    end = 1 << (size - 1).bit_length()
-    return [end, 2 * end] if size * LEAST[1] > end * LEAST[0] else [end]
+    own = bisect_left(ENDS, size)
+    return ENDS[own : own + 2] if size * LEAST[1] > ENDS[own] * LEAST[0] else [ENDS[own]]
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -79,16 +88,20 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     for band in bands(len(shingles)):
         own = shingles[shingles <= np.uint64((1 << 64) * DOMAIN // band - 1)] if band > DOMAIN else shingles
         most = 2 * min(band, DOMAIN) * (LEAST[1] - LEAST[0]) // (LEAST[1] + LEAST[0])
+        if not most:  # only equal sets are alike, and those are one node already
+            continue
         groups = most // 2 + 1
         parts = max(3, SIGNATURES // groups)
         mixed = hashing.mixed(own + np.uint64(band))
+        cells = (mixed % np.uint64(groups * parts)).astype(np.int64)
         sums = np.zeros(groups * parts, np.uint64)
-        np.add.at(sums, (mixed % np.uint64(groups * parts)).astype(np.int64), mixed)
-        sums = sums.reshape(groups, parts)
+        np.add.at(sums, cells, mixed)
+        sums, held = sums.reshape(groups, parts), np.bincount(cells, minlength=groups * parts).reshape(groups, parts)
         rest = (sums.sum(1, keepdims=True, dtype=np.uint64) - sums).ravel()
+        enough = (held.sum(1, keepdims=True) - held).ravel() >= (2 if band > DOMAIN else 1)
         place = np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 16)
-        found.append(hashing.mixed(rest + hashing.mixed(place))[rest != 0])
-    return np.concatenate(found)
+        found.append(hashing.mixed(rest + hashing.mixed(place))[enough])
+    return np.concatenate([*found, np.zeros(0, np.uint64)])
 
 
 @F.arrow_udf(SETS)
@@ -155,10 +168,10 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     apart = (
         placed.select("*", F.min("at").over(same).alias("least"), F.max("at").over(same).alias("most"))
         .where("least <> most")
-        .select("signature", F.col("own").alias("x"), "at")
+        .select("signature", "own.*", "at")
+        .join(texts.select(F.col("doc_id").alias("node"), "sketch"), "node")
     )
-    other = apart.select("signature", F.col("x").alias("y"), F.col("at").alias("at_y"))
-    rest = verified(apart.join(other, "signature").where("at < at_y").select("x", "y"), texts)
+    rest = verified(close_pairs(apart), texts)
     placed = placed.select(F.col("own.node").alias("node"), "at").distinct()
     joined = rest.join(placed.select(F.col("node").alias("a"), F.col("at").alias("at_a")), "a").join(
         placed.select(F.col("node").alias("b"), F.col("at").alias("at_b")), "b"
@@ -173,6 +186,59 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     )
 
 
+def close_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (x, y) that share a signature, lie in different groups so far (``at``) and have close sketches.
+
+    Sketches are compared inside the tasks, so only close pairs become rows. A signature with more than
+    ``BLOCK`` members is compared block by block in several tasks.
+    """
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("signature")) / BLOCK).cast("int")
+    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("signature", F.least("block", "other"), F.greatest("block", "other")).alias("place"), "node", "n", "at", "sketch"
+    )
+    found = met.repartition("place").sortWithinPartitions("place").mapInArrow(compared, "a long, n_a long, b long, n_b long")
+    end = lambda name: F.struct(F.col(name).alias("node"), F.col(f"n_{name}").alias("n"))
+    return found.select(end("a").alias("x"), end("b").alias("y"))
+
+
+def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The close pairs among rows of one ``place``, which arrive one after the other."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held else rows
+        places = rows["place"].to_numpy()
+        whole = int(np.searchsorted(places, places[-1])) if len(places) else 0
+        yield from close_rows(rows.slice(0, whole))
+        held = rows.slice(whole)
+    if held:
+        yield from close_rows(held)
+
+
+def close_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The close pairs among rows sorted by ``place``, about ``COMPARED`` comparisons at a time."""
+    if len(rows) < 2:
+        return
+    places, node, n, at = (rows[c].to_numpy() for c in ("place", "node", "n", "at"))
+    sketch = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+    later = np.searchsorted(places, places, "right") - np.arange(len(rows)) - 1  # rows of the same place still to come
+    sums = np.concatenate([[0], np.cumsum(later)])
+    start = 0
+    while start < len(rows):
+        end = max(start + 1, int(np.searchsorted(sums, sums[start] + COMPARED, "right")) - 1)
+        a = np.repeat(np.arange(start, end), later[start:end])
+        b = a + 1 + np.arange(len(a)) - (sums[a] - sums[start])
+        near = (at[a] != at[b]) & (np.minimum(n[a], n[b]) * LEAST[1] >= np.maximum(n[a], n[b]) * LEAST[0])
+        a, b = a[near], b[near]
+        differing = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
+        near = differing * (LEAST[1] + LEAST[0]) <= (n[a] + n[b]) * (LEAST[1] - LEAST[0])
+        a, b = a[near], b[near]
+        a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[a], n[a], node[b], n[b])], ["a", "n_a", "b", "n_b"])
+        start = end
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts are alike, among pairs of nodes ``x`` and ``y`` with their set sizes."""
     near = F.least("x.n", "y.n") * LEAST[1] >= F.greatest("x.n", "y.n") * LEAST[0]
