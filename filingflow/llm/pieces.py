@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import os
 import re
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "▁"
-#: A word and the spaces before it: no piece of the vocabulary reaches over the end of one.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: A word without the first of the spaces before it: no piece of the vocabulary reaches over the end of one.
+WORD = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]+|{SPACE}*)")
 #: Longest word whose ids are kept for the next time it occurs, and the number of words kept.
 KEPT_LENGTH, KEPT_WORDS = 24, 1 << 20
 #: Characters of text encoded together.
@@ -43,6 +45,7 @@ class Vocabulary:
         special = [read.is_control(i) or read.is_unknown(i) or read.is_byte(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
         self.ranks = {p: -read.get_score(i) for p, i in self.ids.items()}
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.bytes = [read.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.plain = [
@@ -51,6 +54,7 @@ class Vocabulary:
         ]
         for b, i in enumerate(self.bytes):
             self.plain[i] = bytes([b])
+        self.plain = pa.array(self.plain, pa.binary())
         self.made: dict[str, tuple[str, str] | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
@@ -58,8 +62,8 @@ class Vocabulary:
         self.text, self.last = "", [""]
         found: dict[str, set[int]] = {}
         for piece in self.ids:
-            found.setdefault(piece[-2:], {1}).add(len(piece))
-        #: By the last two characters, the lengths that pieces have, the longest first.
+            found.setdefault(piece[-3:], {1, 2} if piece[-2:] in self.ids else {1}).add(len(piece))
+        #: By the last three characters, the lengths that pieces have, the longest first.
         self.lengths = {end: sorted(of, reverse=True) for end, of in found.items()}
 
     def halves(self, piece: str) -> tuple[str, str] | None:
@@ -116,12 +120,12 @@ class Vocabulary:
     def walk(self, text: str) -> bytes:
         """Ids of a text without white space to normalise, as 32-bit integers."""
         ids, longest, pairs, lengths = self.ids, self.longest, self.pairs, self.lengths
-        out: list[int] = []
+        out: list[bytes] = []
         base, n = 0, len(text)
         same = len(os.path.commonprefix((text, self.text)))
         last = self.last[: same + 1]  # last[i]: the piece that ends i places after ``base``
         for end in range(same + 1, n + 1):
-            for length in lengths.get(text[end - 2 : end] if end > 1 else text[0], (1,)):
+            for length in lengths.get(text[end - 3 : end] if end > 2 else text[:end]) or lengths.get(text[end - 2 : end], (1,)):
                 start = end - length
                 if start < base or (before := last[start - base]) is None:
                     continue
@@ -146,39 +150,57 @@ class Vocabulary:
         self.commit(last, n - base, out)
         if not base:
             self.text, self.last = text, last
-        return np.array(out, np.int32).tobytes()
+        return b"".join(out)
 
-    def commit(self, last: list[str | None], end: int, out: list[int]) -> None:
+    def commit(self, last: list[str | None], end: int, out: list[bytes]) -> None:
         """Append the ids of the way to ``end``; a character without a piece becomes its bytes."""
         way = []
         while end > 0:
-            way.append(last[end])
-            end -= len(last[end])
-        for piece in reversed(way):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend(self.bytes[b] for b in piece.encode())
+            way.append(piece := last[end])
+            end -= len(piece)
+        way.reverse()
+        for piece in way:
+            out.append(self.packed.get(piece) or np.array([self.bytes[b] for b in piece.encode()], np.int32).tobytes())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as 32-bit integers; an empty text has none."""
-        words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        words = list(map(split, texts))
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         fresh = set().union(*words) - self.words.keys()
         ids = self.words
         for word in sorted(fresh):
-            ids[word] = self.walk(word)
+            ids[word] = self.walk(SPACE + word)
         found = [b"".join(map(ids.__getitem__, w)) for w in words]
         for word in fresh:
             if len(word) > KEPT_LENGTH:
                 del ids[word]
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.plain.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids, without the space that encoding puts in front; NULL for NULL."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.plain.take(ids.values), mask=ids.is_null())
+        texts = pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([t if t is None else t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
+
+
+def split(text: str) -> list[str]:
+    """The words of a text as ``WORD`` finds them."""
+    if not text:
+        return []
+    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
+        return WORD.findall(SPACE + text.replace(" ", SPACE))
+    return text.split(" ")
+
+
+class Vocabularies(dict):
+    """Vocabularies by model file. A Python worker keeps its own for later tasks, so they are never sent to one."""
+
+    def __reduce__(self):
+        return Vocabularies, ()
+
+
+_vocabularies = Vocabularies()
 
 
 class Reader:
@@ -187,15 +209,14 @@ class Reader:
     def __init__(self, spark: SparkSession, path: str | None = None):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
         with open(path, "rb") as file:
-            self.model = spark.sparkContext.broadcast(file.read())
-        self.vocabulary: Vocabulary | None = None
-
-    def __getstate__(self) -> dict:
-        return {"model": self.model, "vocabulary": None}
+            model = file.read()
+        self.model, self.digest = spark.sparkContext.broadcast(model), sha256(model).digest()
 
     def get(self) -> Vocabulary:
-        self.vocabulary = self.vocabulary or Vocabulary(self.model.value)
-        return self.vocabulary
+        if self.digest not in _vocabularies:
+            _vocabularies.clear()
+            _vocabularies[self.digest] = Vocabulary(self.model.value)
+        return _vocabularies[self.digest]
 
     def encode(self, text: Column) -> Column:
         """Piece ids of a text; none for an empty text, NULL for NULL."""
@@ -225,7 +246,6 @@ class Reader:
 
         @F.arrow_udf(StringType())
         def decoded(column: pa.Array) -> pa.Array:
-            vocabulary = reader.get()
-            return pa.array([None if x is None else vocabulary.decode(x) for x in (v.as_py() for v in column)], pa.string())
+            return reader.get().decode(column)
 
         return decoded(ids)
