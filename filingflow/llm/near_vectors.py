@@ -1,17 +1,20 @@
 """Near copies among embeddings, joined on spherical caps.
 
 A cap is all directions close enough to a filter direction. Filters are products of small random codes,
-one per part of the rotated vector, so a vector is list-decoded to all caps it lies in without going
+one per half of the rotated vector, so a vector is list-decoded to all caps it lies in without going
 through every filter. Vectors that share a cap are compared exactly; near copies lie in many common
 caps. A pair is counted only in the first cap it shares, so pairs are never written out.
 
+Product codes leave some pairs without a common cap, the more the narrower the caps. Several codes with
+rotations of their own miss different pairs, so as many are used as a simulation shows to be needed.
+
 Caps get narrower and more numerous as the corpus grows, so that the vectors in one stay about as many.
 A cap that holds more than ``GROUP`` is compared block by block in several tasks.
 """
 
 from __future__ import annotations
 
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -25,46 +28,82 @@ from filingflow.llm.components import components
 from filingflow.session import shared_dir
 
 LEAST_COSINE = 0.9
-#: Caps that two vectors at the least cosine share on average.
-SHARED = 24
+#: Share of the pairs at the least cosine that may have no common cap, and the random pairs it is measured on.
+MISSED, PAIRS = 0.001, 20_000
+#: Caps of one code that two vectors at the least cosine share on average, if fits were normal.
+SHARED = 1.5
+#: Share of the pairs that the first code may leave apart; beyond that, caps are widened.
+MOST_LEFT = 0.85
 #: Vectors that a cap holds on average, and most that are compared in one task.
 HELD, GROUP = 500, 2048
 
 
 class Caps:
-    """The filter directions for a number of vectors of one dimension."""
+    """The filter directions for a number of vectors of one dimension.
+
+    Codes with rotations of their own are added until, of random pairs at the least cosine, no more than
+    ``MISSED`` share no cap. Where caps are too narrow for that, as in few dimensions, they are widened.
+    """
 
     def __init__(self, count: int, dimension: int):
         normal = NormalDist()
+        rng = np.random.default_rng(dimension)
         inside = min(0.014, HELD / max(count, 1))
-        self.least = normal.inv_cdf(1 - inside)
         rest = sqrt(1 - LEAST_COSINE**2)
-        grid = [self.least + (k + 0.5) / 100 for k in range(600)]
-        both = sum(normal.pdf(x) * normal.cdf((LEAST_COSINE * x - self.least) / rest) / 100 for x in grid)
-        filters = SHARED / both
-        parts = min(dimension, 2 if filters < 1e6 else 3)
-        self.size = ceil(filters ** (1 / parts))
-        rng = np.random.default_rng(dimension)
-        self.rotation = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
-        self.codes = [
-            vectors.directions(rng.standard_normal((self.size, len(own)))) for own in np.array_split(np.arange(dimension), parts)
-        ]
+        pairs = pairs_at(LEAST_COSINE, PAIRS, dimension, rng)
+        apart = np.arange(PAIRS)
+        self.codes: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(apart) > MISSED * PAIRS:
+            if not self.codes:
+                self.least = normal.inv_cdf(1 - inside) if inside < 0.5 else -inf
+                grid = [max(self.least, -6) + (k + 0.5) / 100 for k in range(1200)]
+                both = sum(normal.pdf(x) * normal.cdf((LEAST_COSINE * x - self.least) / rest) / 100 for x in grid)
+                self.size = ceil(sqrt(SHARED / both))
+            self.codes.append(self.code(dimension, rng))
+            one, other = (self.within(side[apart], *self.codes[-1]) for side in pairs)
+            met = np.intersect1d(*(row * self.size**2 + number for row, number in (one, other))) // self.size**2
+            left = np.delete(apart, np.unique(met))
+            if len(self.codes) == 1 and len(left) > MOST_LEFT * PAIRS:
+                self.codes, inside = [], inside * 2
+            else:
+                apart = left
+
+    def code(self, dimension: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Two sets of random directions at right angles to each other; a filter is the sum of one of each."""
+        wide = max(dimension, 2)
+        rotation = np.linalg.qr(rng.standard_normal((wide, wide)))[0][:dimension] * sqrt(wide / 2)
+        first, second = (
+            half @ vectors.directions(rng.standard_normal((self.size, half.shape[1]))).T for half in np.array_split(rotation, 2, axis=1)
+        )
+        return first, second
+
+    def within(self, unit: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and filter number of every cap of one code that each unit vector lies in."""
+        a, b = unit @ first, unit @ second
+        row, i = np.nonzero(a + b.max(1, keepdims=True) >= self.least)
+        other, j = np.nonzero(b + a.max(1, keepdims=True) >= self.least)
+        many = np.bincount(other, minlength=len(unit))
+        each = many[row]
+        left = np.repeat(np.arange(len(row)), each)
+        right = np.arange(len(left)) + np.repeat((np.cumsum(many) - many)[row] - (np.cumsum(each) - each), each)
+        kept = a[row, i][left] + b[other, j][right] >= self.least
+        left, right = left[kept], right[kept]
+        return row[left], i[left] * self.size + j[right]
 
     def decode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and filter number of every cap that each vector lies in, by row."""
-        turned = vectors.directions(rows) @ self.rotation
-        scale = sqrt(turned.shape[1] / len(self.codes))
-        fits, at = [], 0
-        for code in self.codes:
-            fits.append(turned[:, at : at + code.shape[1]] @ code.T * scale)
-            at += code.shape[1]
-        row, number, total = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(rows))
-        for k, fit in enumerate(fits):
-            still = sum((f.max(1) for f in fits[k + 1 :]), np.zeros(len(rows)))
-            sums = total[:, None] + fit[row]
-            kept, code = np.nonzero(sums + still[row, None] >= self.least)
-            row, number, total = row[kept], number[kept] * self.size + code, sums[kept, code]
-        return row, number
+        """Row and filter number of every cap that each vector lies in."""
+        unit = vectors.directions(rows)
+        found = [self.within(unit, *code) for code in self.codes]
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] + k * self.size**2 for k, f in enumerate(found)])
+
+
+def pairs_at(cosine: float, n: int, dimension: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` random pairs of unit vectors at an angle of the given cosine; in one dimension, equal ones."""
+    one, other = vectors.directions(rng.standard_normal((n, dimension))), rng.standard_normal((n, dimension))
+    if dimension == 1:
+        return one, one
+    other = vectors.directions(other - (one * other).sum(1, keepdims=True) * one)
+    return one, cosine * one + sqrt(1 - cosine**2) * other
 
 
 def compare(table: pa.Table) -> pa.Table:

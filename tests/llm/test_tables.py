@@ -37,6 +37,17 @@ def test_near_vectors_find_the_links(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_close_vectors_share_a_cap_at_every_count():
+    for dimension, count in ((64, 50_000), (64, 1_000_000), (64, 10_000_000), (16, 10_000_000), (2, 1000), (1, 1000)):
+        caps = near_vectors.Caps(count, dimension)
+        one, other = near_vectors.pairs_at(0.9, 4000, dimension, np.random.default_rng(7))
+        missed = 0
+        for at in range(0, 4000, 1000):
+            places = [set(zip(*map(np.ndarray.tolist, caps.decode(side[at : at + 1000])))) for side in (one, other)]
+            missed += 1000 - len({row for row, _ in places[0] & places[1]})
+        assert missed <= 0.003 * 4000
+
+
 def test_nearest_vectors_recall(spark):
     rows, table = embedded(spark)
     found = pivots.nearest(table, F.col("vec_id") % 20 == 0, k=20).collect()
