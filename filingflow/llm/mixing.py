@@ -1,57 +1,65 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling.
+"""Interleaving sources to target weights, each placed by arithmetic of its own.
 
 Each source's documents are dealt into blocks of about equal size, and time into slots of one block.
-A source with weight ``w`` may place its ``k``-th block from slot ``k / w`` on and must before slot
-``(k + 1) / w``. Each slot goes to the waiting block with the earliest deadline, so after any number of
-slots every source is within one block of its share.
+The two lightest sources are merged into one, whose blocks they take in proportion to their weights, and
+so on until one is left. A block's slot follows from its number by going through the merges of its
+source, so slots are never handed out one after another.
 
-The schedule repeats after a fixed number of slots. That one period is all that is computed outside
-Spark; every document finds its slot by arithmetic on its block number.
+Each merge rounds to half a block, and two merges at least halve what was off before. So after any
+number of slots every source is within two blocks of its exact share, however long the run.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
 from math import ceil
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Slots after which the schedule repeats: weights are kept to one part in as many.
-PERIOD = 1000
 #: Documents in a block, on average.
 BLOCK = 64
-#: Sources with weights of their own; all smaller ones share one.
-MOST_SOURCES = 200
-
-
-def slots_of(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, list[int]]:
-    """The slots of one period that each source gets, in order; every source gets one at least."""
-    total = sum(weights.values())
-    if not weights or total <= 0 or min(weights.values()) < 0 or len(weights) > period:
-        raise ValueError("weights must be positive, for no more sources than slots")
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(weights, key=lambda s: (shares[s] - exact[s], str(s)))
-    while (left := period - sum(shares.values())) > 0:
-        for s in order[:left]:
-            shares[s] += 1
-    while sum(shares.values()) > period:
-        shares[max(shares, key=lambda s: (shares[s] - exact[s] if shares[s] > 1 else -period, str(s)))] -= 1
-    found: dict[str | None, list[int]] = {s: [] for s in weights}
-    for slot in range(period):
-        waiting = [
-            (ceil((len(own) + 1) * period / shares[s]), str(s), s)
-            for s, own in found.items()
-            if len(own) < shares[s] and len(own) * period // shares[s] <= slot
-        ]
-        found[min(waiting, key=lambda x: x[:2])[2]].append(slot)
+#: Relative distance at which a block counts as falling on the border of two slots.
+BORDER = 1e-12
+
+
+def merges_of(weights: dict[str | None, float]) -> dict[str | None, list[float]]:
+    """The share of each source in every merge it goes through; that of the lighter side is negative."""
+    if min(weights.values(), default=1) <= 0:
+        raise ValueError("weights must be positive")
+    waiting = [(w, k) for k, w in enumerate(weights.values())]
+    heapq.heapify(waiting)
+    into: list[tuple[int, float] | None] = [None] * len(waiting)
+    while len(waiting) > 1:
+        (light, a), (heavy, b) = heapq.heappop(waiting), heapq.heappop(waiting)
+        into[a], into[b] = (len(into), -light / (light + heavy)), (len(into), heavy / (light + heavy))
+        heapq.heappush(waiting, (light + heavy, len(into)))
+        into.append(None)
+    found = {}
+    for k, source in enumerate(weights):
+        found[source], at = [], into[k]
+        while at:
+            found[source].append(at[1])
+            at = into[at[0]]
     return found
 
 
+def slot_of(block: Column, merges: Column) -> Column:
+    """The slot of a source's block, given the block's number and the source's merges."""
+
+    def merged(number: Column, share: Column) -> Column:
+        place = (number + 0.5) / F.abs(share)
+        heavy, light = F.ceil(place * (1 - BORDER)) - 1, F.floor(place * (1 + BORDER))
+        return F.when(share > 0, heavy).otherwise(light).cast("double")
+
+    return F.aggregate(merges, block.cast("double"), merged).cast("long")
+
+
 def source_sizes(documents: DataFrame, source: str = "source") -> dict[str, int]:
-    """Documents of each of the ``MOST_SOURCES`` largest sources."""
-    largest = documents.where(F.col(source).isNotNull()).groupBy(source).count().orderBy(F.desc("count"), source)
-    return {r[0]: r[1] for r in largest.limit(MOST_SOURCES).collect()}
+    """Documents of each source."""
+    return {r[0]: r[1] for r in documents.where(F.col(source).isNotNull()).groupBy(source).count().collect()}
 
 
 def mixed(documents: DataFrame, weights: dict[str, float], other: float, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
@@ -61,21 +69,22 @@ def mixed(documents: DataFrame, weights: dict[str, float], other: float, doc_id:
     ``mix_source`` is NULL. Every row stays, once: when a source has no blocks left, its later slots are
     empty and the others go on. Rows that repeat an id fall into one block.
     """
-    named = F.when(F.col(source).isin(*weights), F.col(source)) if weights else F.lit(None).cast("string")
-    sizes = {r[0]: r[1] for r in documents.groupBy(named).count().collect()}
-    wanted = {s: w for s, w in [*weights.items(), (None, other)] if s in sizes}
-    if not wanted:
-        return documents.withColumns({"mix_source": named, "mix_block": F.lit(0).cast("long"), "mix_slot": F.lit(0).cast("long")})
-    slots = slots_of(wanted)
-    blocks, own = F.lit(None), F.lit(None)
-    for s, places in slots.items():
-        here = F.col("mix_source").isNull() if s is None else F.col("mix_source") == s
-        blocks = F.when(here, F.lit(ceil(sizes[s] / BLOCK))).otherwise(blocks)
-        own = F.when(here, F.array(*map(F.lit, places))).otherwise(own)
-    turn = F.floor(F.col("mix_block") / F.size(own)) * PERIOD
+    named = {r[0]: (r[0] if r[0] in weights else None, r[1]) for r in documents.groupBy(source).count().collect()}
+    sizes: Counter[str | None] = Counter()
+    for s, n in named.values():
+        sizes[s] += n
+    merges = merges_of({s: other if s is None else weights[s] for s in sizes})
+    rows = {
+        "mix_key": pa.array(named, pa.string()),
+        "mix_source": pa.array([s for s, _ in named.values()], pa.string()),
+        "mix_blocks": pa.array([ceil(sizes[s] / BLOCK) for s, _ in named.values()], pa.int64()),
+        "mix_merges": pa.array([merges[s] for s, _ in named.values()], pa.list_(pa.float64())),
+    }
+    sources = documents.sparkSession.createDataFrame(pa.table(rows))
     return (
-        documents.withColumn("mix_source", named)
-        .withColumn("mix_block", F.pmod(F.xxhash64(doc_id), blocks.cast("long")))
-        .withColumn("mix_slot", turn + F.get(own, (F.col("mix_block") % F.size(own)).cast("int")))
+        documents.join(F.broadcast(sources), F.col(source).eqNullSafe(F.col("mix_key")), "left")
+        .withColumn("mix_block", F.pmod(F.xxhash64(doc_id), "mix_blocks"))
+        .withColumn("mix_slot", slot_of(F.col("mix_block"), F.col("mix_merges")))
+        .drop("mix_key", "mix_blocks", "mix_merges")
         .sort("mix_slot", F.xxhash64(doc_id, F.lit(1)))
     )

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from filingflow.llm import archive, mixing, near_vectors, pivots
+from filingflow.llm import archive, mixing, near_vectors, pivots, queries
 from filingflow.llm.components import components
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -78,13 +78,35 @@ def test_archive_gives_every_page_back(spark, scratch_dir):
     assert bytes(found[3]["record"]).endswith(b"Content-Length: 5\r\n\r\nshort\r\n\r\n")
 
 
-def test_every_source_stays_within_a_block_of_its_share():
+def slots(spark, weights, n):
+    """The slots below ``n`` that each source gets, in order."""
+    total = sum(weights.values())
+    rows = [(s, merges, int(n * weights[s] / total) + 3) for s, merges in mixing.merges_of(weights).items()]
+    blocks = spark.createDataFrame(rows, "source string, merges array<double>, n int").withColumn("block", F.explode(F.sequence(F.lit(0), "n")))
+    found = {s: [] for s in weights}
+    for s, slot in blocks.select("source", mixing.slot_of(F.col("block"), F.col("merges")).alias("slot")).where(F.col("slot") < n).collect():
+        found[s].append(slot)
+    return {s: np.sort(np.array(own)) for s, own in found.items()}
+
+
+def furthest_off(found, weights, n):
+    """Most blocks that a source is off its exact share after any number of slots."""
+    ends = np.arange(1, n + 1)
+    return max(np.abs(np.searchsorted(own, ends) - ends * weights[s] / sum(weights.values())).max() for s, own in found.items())
+
+
+def test_every_source_stays_within_a_block_of_its_share(spark):
     weights = {"a": 5.0, "b": 3.0, None: 1.5, "c": 0.5}
-    slots = mixing.slots_of(weights, 200)
-    for end in range(1, 201):
-        for source, own in slots.items():
-            assert abs(sum(s < end for s in own) - end * len(own) / 200) < 1
-    assert sorted(s for own in slots.values() for s in own) == list(range(200))
+    found = slots(spark, weights, 200)
+    assert furthest_off(found, weights, 200) < 1
+    assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(200))
+
+
+def test_every_source_keeps_its_own_weight(spark):
+    table = spark.range(300 * 64).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 300).alias("source"))
+    found = queries.tempered_mix(table).groupBy("source").agg(F.first("mix_source").alias("own"), F.max("mix_slot").alias("slot")).collect()
+    assert all(r["own"] == r["source"] for r in found)
+    assert sorted(r["slot"] for r in found) == list(range(300))
 
 
 def test_mixing_keeps_every_row(spark):
