@@ -102,6 +102,13 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(200))
 
 
+def test_shares_do_not_drift_over_a_long_run(spark):
+    weights = {f"s{k}": 1.0 for k in range(19)} | {"hot": 1.97, "rare": 0.004}
+    found = slots(spark, weights, 50_000)
+    assert furthest_off(found, weights, 50_000) < 2
+    assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(50_000))
+
+
 def test_every_source_keeps_its_own_weight(spark):
     table = spark.range(300 * 64).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 300).alias("source"))
     found = queries.tempered_mix(table).groupBy("source").agg(F.first("mix_source").alias("own"), F.max("mix_slot").alias("slot")).collect()
