@@ -7,6 +7,8 @@ returns piece ids.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ from filingflow.llm.pieces import Reader
 from filingflow.llm.samples import fold
 from filingflow.session import run_dir
 
+#: Rows that places leave room for in one file.
+FILE_ROWS = 1 << 40
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with ``place``: the rank of each row in the order the files were written in.
+
+    Spark reads files in another order than it wrote them, so the order is taken from their numbers.
+    """
+    paths = [r[0] for r in docs.select("_metadata.file_path").distinct().collect()]
+    number = lambda path: int((re.search(r"/part-(\d+)[^/]*$", path) or [0, 0])[1])
+    files = [(path, k * FILE_ROWS) for k, path in enumerate(sorted(paths, key=lambda path: (number(path), path)))]
+    starts = docs.sparkSession.createDataFrame(files, "path string, start long")
+    rows = docs.select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    return rows.join(F.broadcast(starts), "path").select(*docs.columns, (F.col("start") + F.col("row")).alias("place"))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -41,8 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return docs.select("doc_id", "lang", "source", Reader(spark).encode(F.col("text")).alias("ids"))
+    """Piece ids of every document, in the order of ``docs``, which ``place`` keeps."""
+    return placed(docs).sort("place").select("doc_id", "lang", "source", Reader(spark).encode(F.col("text")).alias("ids"), "place")
 
 
 STAGES = [

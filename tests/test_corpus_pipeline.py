@@ -1,0 +1,28 @@
+"""The corpus pipeline's stages on small made-up documents."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+from pyspark.sql import functions as F
+
+
+class Lengths:
+    """Stands in for the piece reader, which needs a vocabulary file."""
+
+    def __init__(self, spark):
+        pass
+
+    def encode(self, text):
+        return F.array(F.length(text))
+
+
+def test_last_stage_keeps_the_order_of_several_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "Reader", Lengths)
+    docs = spark.range(0, 4000, 1, 4).select(
+        F.col("id").alias("doc_id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), (F.col("id") / 1000).cast("int") + 1).alias("text"),
+        F.lit("en").alias("lang"), F.lit("s").alias("source"),
+    )
+    docs.write.parquet(f"{scratch_dir}/mixed")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").collect()
+    assert [r["doc_id"] for r in found] == list(range(4000))
+    assert [r["doc_id"] for r in sorted(found, key=lambda r: r["place"])] == list(range(4000))
