@@ -41,9 +41,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = similar_texts.similar_texts(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, and of equal ids the first.
+
+    Rows are told apart by their place, so repeated and NULL ids count as documents of their own. A row
+    without an id stays only if no row of its group has one.
+    """
+    rows = placed(docs)
+    groups = similar_texts.similar_texts(rows, "place").select(F.col("doc_id").alias("place"), "component_id")
+    members = groups.join(rows.select("place", "doc_id"), "place").checkpoint()
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"))
+    kept = members.groupBy("component_id").agg(best.alias("best")).select("best.place")
+    return rows.join(members.join(kept, "place", "left_anti").select("place"), "place", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

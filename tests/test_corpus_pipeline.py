@@ -26,3 +26,11 @@ def test_last_stage_keeps_the_order_of_several_files(spark, scratch_dir, monkeyp
     found = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").collect()
     assert [r["doc_id"] for r in found] == list(range(4000))
     assert [r["doc_id"] for r in sorted(found, key=lambda r: r["place"])] == list(range(4000))
+
+
+def test_one_row_of_each_group_stays(spark, scratch_dir):
+    one, other, third = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (None, one), (7, one + " more"), (None, other), (None, other), (5, third), (8, None), (None, ""), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch_dir}/docs")
+    found = corpus_pipeline.keep_one_copy(spark, spark.read.parquet(f"{scratch_dir}/docs"), "").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(5, one), (None, other), (5, third), (8, None), (None, ""), (None, "")]))
