@@ -45,8 +45,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def letters(separators: bytes, lower: bool) -> np.ndarray:
-    """Byte table: 0 for separators, else the byte, with A-Z lower-cased on request."""
+    """Byte table: 0 for separators, else the byte, with A-Z lower-cased on request; U+0000 becomes 255, which UTF-8 never has."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
@@ -54,7 +55,7 @@ def letters(separators: bytes, lower: bool) -> np.ndarray:
 
 
 #: Words between white space, A-Z lower-cased.
-SPACED = letters(b"\x00 \t\n\v\f\r", lower=True)
+SPACED = letters(b" \t\n\v\f\r", lower=True)
 #: Words of letters, digits and everything beyond ASCII, A-Z lower-cased.
 ALPHANUMERIC = letters(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
