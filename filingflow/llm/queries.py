@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm import archive, credentials, licenses, mixing, near_vectors, pivots, quality, similar_texts, toxicity
+from filingflow.llm import archive, credentials, licenses, mixing, near_vectors, packing, phrases, pivots, quality, similar_texts, toxicity
 from filingflow.llm.pieces import Reader
 from filingflow.llm.samples import fold
+from filingflow.llm.token_ids import TokenIds
 from filingflow.session import run_dir
 
 #: Probability from which a text counts as good, or as toxic.
@@ -102,3 +103,13 @@ def tempered_mix(documents: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every row whose id is divisible by 20."""
     return pivots.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, over all documents."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's token ids lie in training sequences of 4096."""
+    return packing.packed(packing.pieces(table(spark, data_dir, "documents"), TokenIds(spark)))
