@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from filingflow import functions as ff
 from filingflow.functions import MONTH_NAMES
@@ -25,32 +26,15 @@ from filingflow.schema import MONTHLY_TABLE, OUTPUT_TABLES, RFP_TABLE_SCHEMA
 from filingflow.session import run_dir
 from filingflow.sources import lake
 from filingflow.sources.paged import PAGE_COLUMN, PAGED_SCHEMA, read_pages
+from filingflow.sources.runs import RecordRuns
 
 # Pages per landed chunk for each parallel reader: the first chunk keeps every reader busy for a
 # while before progress is recorded; later chunks double up to the largest size, so a long
 # extract takes a number of Spark jobs that grows only with the logarithm of its pages.
 PAGES_PER_READER_IN_CHUNK = 16
 MAX_PAGES_PER_READER_IN_CHUNK = 1024
-PROGRESS_SCHEMA = "first_page int, last_page int, rows long, finished boolean"
-
-
-def progress_rows(spark: SparkSession, rows: list[tuple[int, int, int, bool]]) -> DataFrame:
-    """Progress rows built inside the JVM (no Python workers for a handful of values)."""
-    if not rows:
-        return spark.range(0).selectExpr(
-            "CAST(NULL AS INT) AS first_page", "CAST(NULL AS INT) AS last_page",
-            "CAST(NULL AS BIGINT) AS rows", "CAST(NULL AS BOOLEAN) AS finished",
-        )
-    frames = [
-        spark.range(1).select(
-            F.lit(a).cast("int").alias("first_page"),
-            F.lit(b).cast("int").alias("last_page"),
-            F.lit(n).cast("long").alias("rows"),
-            F.lit(done).alias("finished"),
-        )
-        for a, b, n, done in rows
-    ]
-    return reduce(DataFrame.unionByName, frames)
+PROGRESS_SCHEMA = "chunk int, page int, rows long"
+CHUNK_COLUMN = "chunk"
 
 
 class IngestInterrupted(RuntimeError):
@@ -73,9 +57,8 @@ def filings_source(data_dir: str, limit: int = 2000, readers: int = 4) -> dict[s
 
 @dataclass
 class Landing:
-    """A resumable landing of one funding year: pages go to ``staging`` chunk by chunk, each
-    finished chunk is recorded in a progress table, and the year is published to the raw layer
-    only once the first empty page has been seen."""
+    """A resumable landing: pages go to ``staging`` chunk by chunk, one folder each, and every page of a
+    finished chunk is recorded in a progress table. A page of no rows there marks the end of the data."""
 
     staging: str
 
@@ -87,6 +70,10 @@ class Landing:
     def progress_path(self) -> str:
         return f"{self.staging}/progress"
 
+    def pages(self, spark: SparkSession) -> DataFrame:
+        """The landed pages, each with the chunk it came in."""
+        return spark.read.schema(StructType([*PAGED_SCHEMA.fields, StructField(CHUNK_COLUMN, IntegerType())])).parquet(self.pages_path)
+
     def landed_rows(self, spark: SparkSession) -> int:
         """Records landed so far, from the progress table (no scan of the landed pages)."""
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(F.sum("rows")).first()
@@ -97,12 +84,23 @@ class Landing:
 
         Appending no rows creates the table on a first run and leaves a resumed one unchanged.
         """
-        progress_rows(spark, []).write.mode("append").parquet(self.progress_path)
+        spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
         row = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(
-            F.max("last_page"), F.max("finished")
+            F.max(F.when(F.col("rows") > 0, F.col("page"))), F.max(F.col("rows") == 0)
         ).first()
         return int(row[0] or 0), bool(row[1])
 
+    def record(self, spark: SparkSession, chunk: int, end: int | None) -> None:
+        """Record the pages of a landed chunk, and ``end`` as the first page without rows if it was reached."""
+        done = []
+        if end != chunk:
+            landed = self.pages(spark).where(F.col(CHUNK_COLUMN) == chunk)
+            done.append(landed.groupBy(CHUNK_COLUMN, PAGE_COLUMN).agg(F.count(F.lit(1)).alias("rows")))
+        if end is not None:
+            values = (F.lit(v).cast(t).alias(n) for v, t, n in ((chunk, "int", "chunk"), (end, "int", "page"), (0, "long", "rows")))
+            done.append(spark.range(1).select(*values))
+        reduce(DataFrame.unionByName, done).coalesce(1).write.mode("append").parquet(self.progress_path)
+
 
 def land_pages(
     spark: SparkSession,
@@ -112,11 +110,11 @@ def land_pages(
     transport=None,
     stop_after_chunks: int | None = None,
 ) -> None:
-    """Fetch pages in chunks until the first empty page, skipping chunks already landed.
+    """Fetch pages in chunks until the first empty page, skipping pages already landed.
 
-    A chunk is one Spark job whose write replaces exactly its own page partitions, so a chunk
-    interrupted before its progress row is written is fetched again without doubling any page.
-    Without ``pages_per_chunk`` the chunks start small and double; with it they keep that size.
+    A chunk is one Spark job whose write replaces exactly its own folder, so a chunk interrupted
+    before its pages are recorded is fetched again without doubling any page. Without
+    ``pages_per_chunk`` the chunks start small and double; with it they keep that size.
     """
     readers = int(source.get("readers", 4))
     growing = pages_per_chunk is None
@@ -128,14 +126,11 @@ def land_pages(
         first, end = last + 1, last + pages_per_chunk
         pages = read_pages(spark, {**source, "first_page": str(first), "last_page": str(end)}, transport)
         seen = Observation(f"chunk_{first}")
-        pages = pages.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(PAGE_COLUMN).alias("max_page"))
-        lake.year_overwrite(pages, landing.pages_path, PAGE_COLUMN)
-        metrics = seen.get
-        finished = metrics["rows"] == 0 or (metrics["max_page"] or 0) < end
-        progress_rows(spark, [(first, end, int(metrics["rows"]), finished)]).write.mode("append").parquet(
-            landing.progress_path
-        )
-        last = end
+        pages = pages.observe(seen, F.max(PAGE_COLUMN).alias("page"))
+        lake.year_overwrite(pages.withColumn(CHUNK_COLUMN, F.lit(first)), landing.pages_path, CHUNK_COLUMN)
+        last = seen.get["page"] or last
+        finished = last < end
+        landing.record(spark, first, last + 1 if finished else None)
         chunks += 1
         if growing:
             pages_per_chunk = min(2 * pages_per_chunk, MAX_PAGES_PER_READER_IN_CHUNK * readers)
@@ -145,7 +140,7 @@ def land_pages(
 
 def landed_records(spark: SparkSession, landing: Landing) -> DataFrame:
     """The landed records of a finished landing, in the raw schema."""
-    return spark.read.schema(PAGED_SCHEMA).parquet(landing.pages_path).drop(PAGE_COLUMN)
+    return landing.pages(spark).drop(PAGE_COLUMN, CHUNK_COLUMN)
 
 
 def ingest_year(
@@ -161,15 +156,37 @@ def ingest_year(
     """Fetch funding year ``year`` (filtered by the source) and publish it to the raw layer.
 
     The extract is refused when empty, before the raw layer is touched; publishing replaces only
-    the year's own partition. Every run fetches afresh into a staging folder of its own; passing the
-    ``staging`` folder of an interrupted run resumes it.
+    the year's own partition. Every run fetches afresh into a staging folder of its own, which it
+    removes once the year is published; passing the ``staging`` folder of an interrupted run resumes it.
     """
-    landing = Landing(staging or f"{root.rstrip('/')}/staging/{year}-{uuid.uuid4().hex}")
+    own = f"{root.rstrip('/')}/staging/{year}-{uuid.uuid4().hex}"
+    landing = Landing(staging or own)
     filtered = {**source, "where_column": "funding_year", "where_value": year}
     land_pages(spark, filtered, landing, pages_per_chunk, transport, stop_after_chunks)
     if landing.landed_rows(spark) == 0:
         raise lake.EmptyExtractError(f"refusing to write an empty extract of funding year {year}")
     lake.write_raw(landed_records(spark, landing), root, year, "json")
+    if staging is None:
+        lake.remove_folder(spark, own)
+
+
+def refresh_records(spark: SparkSession, source: Mapping[str, str], root: str, since: str | None = None, transport=None) -> None:
+    """Bring the records kept in runs under ``root`` up to date with the source.
+
+    The source is asked only for records modified after ``since``, by default the greatest modification
+    time kept, and for those without one. Before the first run everything is fetched. A fetch that finds
+    nothing changes nothing, and so does one that fails.
+    """
+    kept = RecordRuns(root)
+    since = since if since is not None else kept.modified(spark)
+    if since is not None:
+        source = {**source, "later_column": "last_modified_date_time", "later_than": since}
+    own = f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"
+    landing = Landing(own)
+    land_pages(spark, source, landing, transport=transport)
+    if landing.landed_rows(spark):
+        kept.add(landed_records(spark, landing))
+    lake.remove_folder(spark, own)
 
 
 def ingest_raw(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -218,10 +235,10 @@ def preferred_once(preferred: DataFrame) -> tuple[DataFrame, int]:
     return saved, int(counted.get["rows"])
 
 
-def normalize_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the application, billed-entity, contact and service tables of all years from one choice of
-    preferred rows, and return the application table as written."""
-    raw = read_filings(spark, data_dir).drop("narrative")
+def normalize_filings(spark: SparkSession, data_dir: str, year: str | None = None) -> DataFrame:
+    """Write the application, billed-entity, contact and service tables, of all funding years or of ``year``
+    alone, from one choice of preferred rows, and return the application table as written."""
+    raw = (_year_rows(spark, data_dir, year) if year is not None else read_filings(spark, data_dir)).drop("narrative")
     preferred, _ = preferred_once(versions.preferred_version(raw))
     root = run_dir(spark, "normalize")
     for name, table in tables.split_tables(preferred).items():

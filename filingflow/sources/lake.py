@@ -76,6 +76,12 @@ def year_overwrite(df: DataFrame, path: str, year_col: str, fmt: str = "parquet"
     )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # ------------------------------------------------------------------ raw layer
 
 

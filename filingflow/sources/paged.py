@@ -10,8 +10,9 @@ Each page request is tried ``attempts`` times, ``retry_delay`` seconds apart, on
 task fails (and Spark's task retry applies). A failed page is never taken as the end of the data.
 
 A transport answers ``fetch(offset, limit, where)`` with the records of one page as a PyArrow table
-(or a list of dicts). ``where`` is a mapping of field to value that the transport applies as an
-equality filter; values are passed as data, never pasted into a query text.
+(or a list of dicts). ``where`` is a mapping of field to value that the transport applies as a
+filter: a text asks for equal values, ``Later(text)`` for greater ones and records without the field.
+Values are passed as data, never pasted into a query text.
 
 Options of ``spark.read.format("paged")``:
 
@@ -20,6 +21,7 @@ Options of ``spark.read.format("paged")``:
   naming a factory that takes the options and returns a transport.
 - ``limit`` (2000), ``readers`` (4), ``attempts`` (3), ``retry_delay`` (5 seconds).
 - ``where_column`` and ``where_value``: the equality filter the source applies.
+- ``later_column`` and ``later_than``: only records whose field is a greater text, or missing.
 - ``first_page`` (1) and ``last_page`` (unbounded): the page range to read.
 """
 
@@ -57,6 +59,13 @@ class PageFetchError(RuntimeError):
     """A page could not be fetched within the allowed attempts."""
 
 
+@dataclass(frozen=True)
+class Later:
+    """A filter value that asks for texts greater than ``than``, and for records without the field."""
+
+    than: str
+
+
 # ------------------------------------------------------------------ transports
 
 
@@ -91,8 +100,8 @@ class ParquetPages:
 
         return sorted(ds.dataset(self.path, format="parquet").files)
 
-    def _index(self, where: Mapping[str, str] | None) -> pa.Table:
-        key = (self.path, self.order_by, tuple(sorted((where or {}).items())))
+    def _index(self, where: Mapping[str, str | Later] | None) -> pa.Table:
+        key = (self.path, self.order_by, tuple(sorted((where or {}).items(), key=lambda item: item[0])))
         if key not in self._cache:
             parts = []
             for file_no, f in enumerate(self._files()):
@@ -101,7 +110,10 @@ class ParquetPages:
                 n = t.num_rows
                 mask = None
                 for c, v in (where or {}).items():
-                    m = pc.equal(t[c], pa.scalar(v, t.schema.field(c).type))
+                    if isinstance(v, Later):
+                        m = pc.or_kleene(pc.is_null(t[c]), pc.greater(t[c], pa.scalar(v.than, t.schema.field(c).type)))
+                    else:
+                        m = pc.equal(t[c], pa.scalar(v, t.schema.field(c).type))
                     mask = m if mask is None else pc.and_(mask, m)
                 idx = pa.table(
                     {
@@ -118,7 +130,7 @@ class ParquetPages:
             self._cache[key] = index
         return self._cache[key]
 
-    def fetch(self, offset: int, limit: int, where: Mapping[str, str] | None = None) -> pa.Table:
+    def fetch(self, offset: int, limit: int, where: Mapping[str, str | Later] | None = None) -> pa.Table:
         page = self._index(where).slice(offset, limit)
         if page.num_rows == 0:
             return RAW_SCHEMA_ARROW.empty_table()
@@ -164,10 +176,16 @@ class HttpJsonPages:
     def literal(value: str) -> str:
         return "'" + str(value).replace("'", "''") + "'"
 
-    def fetch(self, offset: int, limit: int, where: Mapping[str, str] | None = None) -> list[dict]:
+    @classmethod
+    def condition(cls, column: str, value: str | Later) -> str:
+        if isinstance(value, Later):
+            return f"({column} > {cls.literal(value.than)} OR {column} IS NULL)"
+        return f"{column} = {cls.literal(value)}"
+
+    def fetch(self, offset: int, limit: int, where: Mapping[str, str | Later] | None = None) -> list[dict]:
         params = {"$limit": str(limit), "$offset": str(offset), "$order": self.order_by}
         if where:
-            params["$where"] = " AND ".join(f"{c} = {self.literal(v)}" for c, v in where.items())
+            params["$where"] = " AND ".join(self.condition(c, v) for c, v in where.items())
         request = urllib.request.Request(f"{self.url}/resource/{self.dataset}.json?{urllib.parse.urlencode(params)}")
         if self.token:
             request.add_header("X-App-Token", self.token)
@@ -289,8 +307,11 @@ class PagedReader(DataSourceReader):
         self.delay = float(self.options.get("retry_delay", DEFAULT_RETRY_DELAY))
         self.first = int(self.options.get("first_page", "1"))
         self.last = int(self.options.get("last_page", "0"))
-        column = self.options.get("where_column")
-        self.where = {column: self.options.get("where_value", "")} if column else None
+        self.where: dict[str, str | Later] = {}
+        if column := self.options.get("where_column"):
+            self.where[column] = self.options.get("where_value", "")
+        if column := self.options.get("later_column"):
+            self.where[column] = Later(self.options["later_than"])
 
     def partitions(self):
         n = self.readers
@@ -304,7 +325,7 @@ class PagedReader(DataSourceReader):
         page = partition.first + partition.index
         while not partition.last or page <= partition.last:
             records = fetch_with_retry(
-                transport, (page - 1) * self.limit, self.limit, self.where, self.attempts, self.delay, page
+                transport, (page - 1) * self.limit, self.limit, self.where or None, self.attempts, self.delay, page
             )
             n = records.num_rows if isinstance(records, pa.Table) else len(records)
             if n == 0:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 
 import pytest
@@ -34,6 +35,13 @@ def test_ingest_lands_the_year_and_replaces_only_it(spark, scratch_dir):
     assert multiset(lake.read_raw(spark, root, "2023")) == y2023
 
 
+def test_a_finished_landing_leaves_no_staged_copy(spark, scratch_dir):
+    source, _ = _source(spark, scratch_dir, 100)
+    root = f"{scratch_dir}/layer"
+    jobs.ingest_year(spark, source, root, "2024")
+    assert os.listdir(f"{root}/staging") == []
+
+
 def test_every_run_fetches_again(spark, scratch_dir):
     source, path = _source(spark, scratch_dir, 60)
     root = f"{scratch_dir}/layer"
@@ -175,6 +183,8 @@ def test_growing_chunks_land_every_page_once(spark, scratch_dir):
     source = {"transport": "parquet", "path": path, "limit": "2", "readers": "1"}
     landing = jobs.Landing(f"{scratch_dir}/staging")
     jobs.land_pages(spark, source, landing)
-    sizes = [r["last_page"] - r["first_page"] + 1 for r in spark.read.parquet(landing.progress_path).orderBy("first_page").collect()]
-    assert sizes[:3] == [16, 32, 64]
+    pages = spark.read.parquet(landing.progress_path).where("rows > 0")
+    assert [r["count"] for r in pages.groupBy("chunk").count().orderBy("chunk").collect()][:3] == [16, 32, 64]
+    assert sorted(r["page"] for r in pages.collect()) == list(range(1, 451))
+    assert len([f for f in os.listdir(landing.pages_path) if f.startswith("chunk=")]) == pages.select("chunk").distinct().count()
     assert multiset(jobs.landed_records(spark, landing)) == multiset(spark.read.parquet(path))
