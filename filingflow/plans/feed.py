@@ -70,22 +70,19 @@ def feed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_monthly_avg_stream(spark: SparkSession, data_dir: str, year: str = FEED_YEAR) -> DataFrame:
     """Monthly average of services requested of funding year ``year``, kept current from the feed."""
-    session = streams.stateful_session(spark)
-    return streams.monthly_avg_stream(session, _stream(session, data_dir), _paths(spark, "feed-monthly"), year)
+    return streams.monthly_avg_stream(spark, _stream(spark, data_dir), _paths(spark, "feed-monthly"), year)
 
 
 def feed_upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application table after merging every feed record into the stored records.
 
-    The stored records start as the filings (one row per record id) partitioned by record-id
-    bucket; the feed is applied as a stream, each micro-batch rewriting only the buckets its
-    records fall in; the application table is then normalised from the stored records.
+    The stored records start as the filings, one row per record id; the feed is applied as a stream,
+    and the application table is then normalised from the records as they stand.
     """
     paths = _paths(spark, "feed-upsert")
-    buckets = 4 * spark.sparkContext.defaultParallelism
-    streams.store_records(read_filings(spark, data_dir), paths.sink("records"), buckets)
-    streams.upsert_stream(spark, _stream(spark, data_dir), paths, buckets)
-    return tables.rfp_table(preferred_version(streams.read_records(spark, paths.sink("records"))))
+    streams.store_records(read_filings(spark, data_dir), paths)
+    streams.upsert_stream(spark, _stream(spark, data_dir), paths)
+    return tables.rfp_table(preferred_version(streams.read_records(spark, paths)))
 
 
 def feed_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +127,8 @@ raw AS (
   SELECT event_id, received_at,
        {_FIELDS_SQL}
   FROM (SELECT event_id, received_at, CAST(payload AS JSON) AS j FROM raw WHERE status = 'ok')
+), firsts AS (
+  SELECT * FROM ev WHERE event_id IN (SELECT min(event_id) FROM raw WHERE status = 'ok' GROUP BY payload)
 )
 """
 
@@ -166,7 +165,12 @@ GROUP BY 1
 """
 
 FEED_MONTHLY_AVG_STREAM_SQL = f"""
-WITH {_FEED_SQL}, p AS ({_sql.preferred(source='ev', where=f"funding_year = '{FEED_YEAR}'")})
+WITH {_FEED_SQL}, p AS (
+  SELECT * FROM firsts WHERE form_version IN ('Current', 'Original') AND funding_year = '{FEED_YEAR}'
+  QUALIFY row_number() OVER (PARTITION BY application_number
+                             ORDER BY form_version, service_request_id NULLS LAST, record_id NULLS LAST,
+                                      last_modified_date_time DESC NULLS LAST, event_id DESC) = 1
+)
 SELECT {_sql.month_name('month')} AS month_name, {_sql.round_avg_int('t', 0)} AS avg_services_requested, month
 FROM (SELECT {_sql.month_of('certified_date_time')} AS month, {_sql.total_services()} AS t FROM p)
 GROUP BY month
@@ -180,7 +184,7 @@ merged AS (
     SELECT *, row_number() OVER (PARTITION BY record_id
                                  ORDER BY last_modified_date_time DESC NULLS LAST, __ev DESC NULLS LAST) AS __rn
     FROM (SELECT {_FIELD_NAMES}, CAST(NULL AS BIGINT) AS __ev FROM stored
-          UNION ALL SELECT {_FIELD_NAMES}, event_id AS __ev FROM ev)
+          UNION ALL SELECT {_FIELD_NAMES}, event_id AS __ev FROM firsts)
   ) WHERE __rn = 1
 )
 SELECT {_sql.RFP_SELECT} FROM ({_sql.preferred(source='merged')})

@@ -15,12 +15,14 @@ again on the same checkpoint it continues where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from filingflow.functions import event_time
 from filingflow.functions.rows import PREFERRED_VERSIONS, version_priority
@@ -271,147 +273,158 @@ def hourly_arrivals(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> D
     )
 
 
-# ------------------------------------------------------------------ stateful monthly average
+# ------------------------------------------------------------------ choosing among states of one record
 
 
-def preferred_state(events: DataFrame) -> DataFrame:
-    """Per application (NULL one group) the preferred record seen so far, as one ``min`` of a
-    struct whose order is: version priority, service request id (NULL last), record id (NULL last).
+SOURCE_EVENT = "source_event"
+DIGEST = "payload_digest"
+SOURCE_FIELDS = [StructField(SOURCE_EVENT, LongType()), StructField(DIGEST, StringType())]
 
-    ``min`` is associative, so the streaming state per application is one struct and the result
-    is the same in any order, in any batches and with repeated events.
+
+def sourced(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of parsed events, with the event id and a digest of the payload they came from."""
+    return events.select(*columns, F.col("event_id").alias(SOURCE_EVENT), F.sha2("payload", 256).alias(DIGEST))
+
+
+def leading(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Per ``key`` the rows that come first by ``order``, each payload once under its first event id.
+
+    Only these can ever win, whatever arrives later, so they are all that has to be stored. Which of them
+    wins is left open: an earlier delivery of a payload may still arrive and give it a smaller event id.
     """
-    eligible = events.where(F.col("form_version").isin(*PREFERRED_VERSIONS))
-    key = F.struct(
-        version_priority("form_version").alias("p"),
-        F.col("service_request_id").isNull().alias("s_null"),
-        F.col("service_request_id").alias("s"),
-        F.col("record_id").isNull().alias("r_null"),
-        F.col("record_id").alias("r"),
-        F.col("quantity").alias("quantity"),
-        F.col("entities").alias("entities"),
-        F.col("certified_date_time").alias("certified_date_time"),
-    )
-    return eligible.groupBy("application_number").agg(F.min(key).alias("best")).select(
-        "application_number", "best.quantity", "best.entities", "best.certified_date_time"
-    )
+    first = Window.partitionBy(key, DIGEST).orderBy(SOURCE_EVENT)
+    top = df.withColumn("__r", F.rank().over(Window.partitionBy(key).orderBy(*order))).where("__r = 1")
+    return top.withColumn("__r", F.row_number().over(first)).where("__r = 1").drop("__r")
+
+
+def winning(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Per ``key`` one row: first by ``order``, then the one of the latest event; rows without an event rank last."""
+    last = Window.partitionBy(key).orderBy(F.col(SOURCE_EVENT).desc_nulls_last())
+    rows = leading(df, key, order).withColumn("__r", F.row_number().over(last)).where("__r = 1")
+    return rows.drop("__r", SOURCE_EVENT, DIGEST)
+
+
+def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that batches write to; empty before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+# ------------------------------------------------------------------ monthly average
 
 
 def monthly_avg_stream(spark: SparkSession, feed: DataFrame, paths: FeedPaths, year: str) -> DataFrame:
     """Keep the monthly average of services requested of funding year ``year`` current.
 
-    A complete-mode aggregation holds one preferred record per application; each trigger
-    recomputes the at most 13 monthly rows from it and replaces the result.
+    Each micro-batch adds only the records that can still be an application's preferred one. The average
+    is computed from these when the stream has caught up, one record per application: of several states
+    of one record the one modified last counts, then the one whose payload first arrived last. The result
+    is the same in any order, in any batches and with repeated events.
     """
-    out = paths.sink("monthly")
-    ev = ok_events(feed).where(F.col("funding_year") == F.lit(year))
-    state = preferred_state(ev)
+    out, kept = paths.sink("monthly"), paths.sink("monthly_records")
+    order = [
+        version_priority("form_version"), F.col("service_request_id").asc_nulls_last(), F.col("record_id").asc_nulls_last(),
+        F.col("last_modified_date_time").desc_nulls_last(),
+    ]
+    columns = (
+        "application_number", "form_version", "service_request_id", "record_id", "last_modified_date_time",
+        "quantity", "entities", "certified_date_time",
+    )
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        summary = reports.monthly_services(tables.with_total_services(df))
-        summary.write.mode("overwrite").parquet(out)
+    def batch(events: DataFrame, batch_id: int) -> None:
+        df = parsed_events(spread(events)).where((F.col("status") == records.STATUS_OK) & (F.col("funding_year") == year))
+        df = sourced(df.where(F.col("form_version").isin(*PREFERRED_VERSIONS)), *columns)
+        _write_batch(leading(df, "application_number", order), kept, batch_id)
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(batch), paths.checkpoint("monthly"), lambda w: w.start())
-    try:
-        return spark.read.schema("month_name string, avg_services_requested double, month int").parquet(out)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "month_name string, avg_services_requested double, month int")
+    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("monthly"), lambda w: w.start())
+    fields = [RAW_SCHEMA[c] for c in columns]
+    found = _read_sink(spark, kept, StructType([*fields, *SOURCE_FIELDS, StructField(BATCH_COLUMN, LongType())]))
+    preferred = winning(found, "application_number", order)
+    reports.monthly_services(tables.with_total_services(preferred)).write.mode("overwrite").parquet(out)
+    return spark.read.schema("month_name string, avg_services_requested double, month int").parquet(out)
 
 
 # ------------------------------------------------------------------ batch views of the feed
 
 
 RECORD_COLUMNS = [c for c in RAW_COLUMNS if c != "narrative"]
-SOURCE_EVENT = "source_event"
-BUCKET = "bucket"
+STORED_SCHEMA = StructType([*(RAW_SCHEMA[c] for c in RECORD_COLUMNS), *SOURCE_FIELDS])
+#: The stored tables, the last one counting: ``folder`` has all events of batches up to ``upto``.
+STORES_SCHEMA = "upto long, folder string"
 
 
-def _latest_per_record(df: DataFrame) -> DataFrame:
-    """Per record id the row with the latest modification text (NULL oldest), ties to the larger
-    source event (stored rows, with no event, rank below every event). A top-1, so copies of a
-    record are reduced map-side before the shuffle."""
-    order = Window.partitionBy("record_id").orderBy(
-        F.col("last_modified_date_time").desc_nulls_last(), F.col(SOURCE_EVENT).desc_nulls_last()
-    )
-    return df.withColumn("__r", F.row_number().over(order)).where(F.col("__r") == 1).drop("__r")
+def latest_first() -> list[Column]:
+    return [F.col("last_modified_date_time").desc_nulls_last()]
+
+
+def unsourced(stored: DataFrame) -> DataFrame:
+    """Stored records as rows that no event brought."""
+    return stored.select(*RECORD_COLUMNS, *(F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_FIELDS))
 
 
 def merge_records(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply feed records to stored records, keyed by record id, in one pass.
+    """Apply parsed events to stored records, keyed by record id, in one pass.
 
-    A record replaces the stored one when its ``last_modified_date_time`` text is later (NULL
-    oldest), ties going to the larger event id (stored rows rank below every event); new record
-    ids are added; stored rows no event touches are kept. The winner per record id is a top-1,
-    so applying events in any order, in any batches or twice gives the same records.
+    A record replaces the stored one when its ``last_modified_date_time`` text is not earlier (NULL
+    oldest); between events at equal times the larger event id wins, a redelivered payload keeping the id
+    of its first arrival. New record ids are added; stored rows no event touches are kept. Applying events
+    in any order, in any batches or twice gives the same records.
     """
-    # Copies of a stored record are equal in every column; the top-1 keeps one of them, so no
-    # separate de-duplication (and no extra shuffle) is needed.
-    base = stored.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias(SOURCE_EVENT))
-    ev = events.select(*RECORD_COLUMNS, F.col("event_id").alias(SOURCE_EVENT))
-    return _latest_per_record(base.unionByName(ev)).drop(SOURCE_EVENT)
+    return winning(unsourced(stored).unionByName(sourced(events, *RECORD_COLUMNS)), "record_id", latest_first())
 
 
-def record_bucket(buckets: int) -> Column:
-    """Hash bucket of the record id: the unit the stored records are rewritten in."""
-    return F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
+def store_records(records_df: DataFrame, paths: FeedPaths) -> None:
+    """Start the stored records with one row per record id."""
+    _add_store(leading(unsourced(records_df), "record_id", latest_first()), paths, -1)
 
 
-def stored_schema() -> StructType:
-    fields = [f for f in RAW_SCHEMA.fields if f.name != "narrative"]
-    return StructType([*fields, StructField(SOURCE_EVENT, LongType()), StructField(BUCKET, IntegerType())])
+def _add_store(rows: DataFrame, paths: FeedPaths, upto: int) -> None:
+    """Write a stored table of its own; it counts from the moment it is listed, so a failure changes nothing."""
+    spark, folder = rows.sparkSession, f"{paths.sink('records')}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    spark.createDataFrame([(upto, folder)], STORES_SCHEMA).coalesce(1).write.mode("append").parquet(paths.sink("stores"))
 
 
-def store_records(records_df: DataFrame, path: str, buckets: int) -> None:
-    """Write the stored records, one row per record id, partitioned by record-id bucket."""
-    base = records_df.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias(SOURCE_EVENT))
-    latest = _latest_per_record(base).withColumn(BUCKET, record_bucket(buckets))
-    latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def upsert_stream(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> None:
+    """Keep the stored records current from the feed; broken payloads are skipped.
+
+    A micro-batch writes only its own records, in a folder of its own. A batch replayed after a failure
+    replaces that folder, and readers merge what all batches brought.
+    """
 
+    def batch(events: DataFrame, batch_id: int) -> None:
+        df = parsed_events(spread(events)).where(F.col("status") == records.STATUS_OK)
+        _write_batch(leading(sourced(df, *RECORD_COLUMNS), "record_id", latest_first()), paths.sink("record_events"), batch_id)
 
-def upsert_events(spark: SparkSession, events: DataFrame, path: str, buckets: int) -> None:
-    """Merge parsed feed events into the stored records, rewriting only the buckets they touch.
+    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("upsert"), lambda w: w.start())
 
-    The touched buckets are read, merged with the events by the same top-1 rule as
-    ``merge_records`` and replaced with a dynamic partition overwrite; other buckets are not read
-    or written. Applying the same events again leaves the records as they are.
-    """
-    ev = events.select(*RECORD_COLUMNS, F.col("event_id").alias(SOURCE_EVENT)).withColumn(
-        BUCKET, record_bucket(buckets)
-    )
-    ev = ev.persist()
-    try:
-        # At most ``buckets`` values.
-        touched = [r[0] for r in ev.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.schema(stored_schema()).parquet(path).where(F.col(BUCKET).isin(touched))
-        merged = _latest_per_record(current.unionByName(ev))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        ev.unpersist()
 
+def _stored_rows(spark: SparkSession, paths: FeedPaths) -> tuple[DataFrame, int]:
+    """The rows of the last stored table and of the batches after it, and the last batch."""
+    store = spark.read.schema(STORES_SCHEMA).parquet(paths.sink("stores")).orderBy(F.desc("upto")).first()
+    later = _read_sink(spark, paths.sink("record_events"), StructType([*STORED_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())]))
+    later = later.where(F.col(BATCH_COLUMN) > store["upto"])
+    last = later.agg(F.max(BATCH_COLUMN)).first()[0]
+    rows = spark.read.schema(STORED_SCHEMA).parquet(store["folder"]).unionByName(later.drop(BATCH_COLUMN))
+    return rows, store["upto"] if last is None else last
 
-def upsert_stream(spark: SparkSession, feed: DataFrame, paths: FeedPaths, buckets: int) -> None:
-    """Keep the stored records under ``paths.sink("records")`` current from the feed, micro-batch by
-    micro-batch; broken payloads are skipped. A replayed batch merges the same events again,
-    which changes nothing."""
 
-    def batch(events: DataFrame, batch_id: int) -> None:
-        upsert_events(spark, ok_events(spread(events)), paths.sink("records"), buckets)
+def read_records(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+    """The stored records with all events applied, one row per record id."""
+    return winning(_stored_rows(spark, paths)[0], "record_id", latest_first())
 
-    _run(feed.writeStream.foreachBatch(batch), paths.checkpoint("upsert"), lambda w: w.start())
 
+def fold_events(spark: SparkSession, paths: FeedPaths) -> None:
+    """Write the records of all batches so far into a new stored table, so that readers merge less.
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The stored records, without the bookkeeping columns."""
-    return spark.read.schema(stored_schema()).parquet(path).drop(SOURCE_EVENT, BUCKET)
+    Not to be run while the stream is running.
+    """
+    rows, last = _stored_rows(spark, paths)
+    _add_store(leading(rows, "record_id", latest_first()), paths, last)
 
 
 def latest_per_application(events: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@ batch answers over the whole feed."""
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from filingflow.operators import records
 from filingflow.plans._sources import read_feed
-from filingflow.schema import FEED_SCHEMA
+from filingflow.schema import FEED_SCHEMA, RAW_SCHEMA
 from filingflow.streaming import feed as streams
 from tests.helpers import multiset
 
@@ -91,13 +93,43 @@ def test_incremental_upsert_equals_one_merge_and_ignores_replays(spark, data_dir
     inbox = os.path.join(scratch_dir, "inbox")
     _stage(spark, src, inbox, 3)
     paths = streams.FeedPaths(os.path.join(scratch_dir, "out"))
-    store = paths.sink("records")
-    streams.store_records(read_filings(spark, data_dir), store, buckets=8)
-    streams.upsert_stream(spark, _stream(spark, inbox), paths, buckets=8)
-    once = multiset(streams.read_records(spark, store))
-    replay = records.parse_records(spark.read.parquet(src[1])).where("status = 'ok'")
-    streams.upsert_events(spark, replay, store, buckets=8)
-    assert multiset(streams.read_records(spark, store)) == once
+    streams.store_records(read_filings(spark, data_dir), paths)
+    streams.upsert_stream(spark, _stream(spark, inbox), paths)
+    once = multiset(streams.read_records(spark, paths))
     events = records.parse_records(read_feed(spark, data_dir)).where("status = 'ok'")
     merged = streams.merge_records(read_filings(spark, data_dir), events)
-    assert once == multiset(merged.select(*streams.RECORD_COLUMNS))
+    assert once == multiset(merged)
+    streams.fold_events(spark, paths)
+    assert multiset(streams.read_records(spark, paths)) == once
+    os.link(*(os.path.join(inbox, name) for name in ("batch1.parquet", "again.parquet")))
+    streams.upsert_stream(spark, _stream(spark, inbox), paths)
+    assert multiset(streams.read_records(spark, paths)) == once
+
+
+def _payload(record, time, quantity, application="A1"):
+    """A made-up feed payload."""
+    return json.dumps({
+        "record_id": record, "application_number": application, "form_version": "Current", "funding_year": "2026",
+        "service_request_id": "7", "last_modified_date_time": time, "quantity": quantity, "certified_date_time": "2025-08-01T00:00:00.000",
+    })
+
+
+def test_ties_go_to_the_latest_first_arrival(spark, scratch_dir):
+    """Made-up events: two states of a record with one modification time, the first one delivered again last."""
+    at = datetime.datetime(2025, 1, 1)
+    states = [
+        (1, at, _payload(1, "2025-01-02", "10")), (2, at, _payload(1, "2025-01-02", "20")), (3, at, _payload(1, "2025-01-01", "30")),
+        (4, at, _payload(2, None, "5", "A2")), (5, at, _payload(2, None, "6", "A2")), (6, at, "{broken"),
+        (7, at, _payload(1, "2025-01-02", "10")), (8, at, _payload(2, None, "5", "A2")),
+    ]
+    for name, order in (("forward", states), ("backward", states[::-1])):
+        inbox, paths = os.path.join(scratch_dir, name), streams.FeedPaths(os.path.join(scratch_dir, f"{name}-out"))
+        for k, state in enumerate(order):
+            spark.createDataFrame([state], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+            if k == 3:
+                streams.store_records(spark.createDataFrame([], RAW_SCHEMA), paths)
+            if k >= 3:
+                streams.upsert_stream(spark, _stream(spark, inbox), paths)
+                monthly = streams.monthly_avg_stream(spark, _stream(spark, inbox), paths, "2026")
+        assert sorted((r["record_id"], r["quantity"]) for r in streams.read_records(spark, paths).collect()) == [(1, "20"), (2, "6")]
+        assert [tuple(r) for r in monthly.collect()] == [("august", 13.0, 8)]
