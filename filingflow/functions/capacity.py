@@ -40,11 +40,16 @@ def _trim_all_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
-def suffix_number(c: Column | str) -> Column:
-    """Leading decimal number of trimmed capacity text, commas between digits removed, as double."""
+def suffix_digits(c: Column | str) -> Column:
+    """Leading decimal number of trimmed capacity text, commas between digits removed, as text."""
     trimmed = _trim_all_space(as_col(c))
     text = F.regexp_extract(trimmed, r"^([0-9]+(?:,[0-9]+)*(?:\.[0-9]*)?)", 1)
-    return F.nullif(F.regexp_replace(text, ",", ""), F.lit("")).try_cast("double")
+    return F.nullif(F.regexp_replace(text, ",", ""), F.lit(""))
+
+
+def suffix_number(c: Column | str) -> Column:
+    """Leading decimal number of trimmed capacity text, commas between digits removed, as double."""
+    return suffix_digits(c).try_cast("double")
 
 
 def suffix_unit(c: Column | str) -> Column:
@@ -60,3 +65,15 @@ def to_mbps(number: Column, unit: Column) -> Column:
     for name, scale in MBPS_PER_UNIT.items():
         factor = F.when(lowered == F.lit(name), F.lit(scale)).otherwise(factor)
     return number * factor
+
+
+def exact_kbps(c: Column | str) -> Column:
+    """Capacity text in kilobits per second as an exact decimal, read as ``to_mbps`` of its number and unit.
+
+    Numbers count with up to 21 digits before and 9 after the point.
+    """
+    number = suffix_digits(c).try_cast("decimal(30,9)")
+    factor = F.lit(None).cast("decimal(7,0)")
+    for name, scale in MBPS_PER_UNIT.items():
+        factor = F.when(F.lower(suffix_unit(c)) == F.lit(name), F.lit(round(scale * 1000)).cast("decimal(7,0)")).otherwise(factor)
+    return number * factor

@@ -6,7 +6,9 @@ holds about a tenth of all rows) is reduced to one partial row per map task befo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingflow.functions import (
@@ -217,3 +219,19 @@ def capacity_suffix_unit(raw: DataFrame, column: str = "minimum_capacity") -> Da
     df = raw.select("record_id", column, suffix_number(column).alias("number"), suffix_unit(column).alias("unit"))
     return df.withColumn("mbps", to_mbps(F.col("number"), F.col("unit")))
 
+
+
+def column_profile(df: DataFrame, by: str, columns: Mapping[str, Column]) -> DataFrame:
+    """Rows, missing and blank values, exact distinct values, extremes and greatest length per group and column.
+
+    ``columns`` gives the text of each profiled column. All are read in one scan and counted by value
+    first, so distinct values need no pass of their own and a frequent value is one row of the shuffle.
+    """
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), text.alias("value")) for name, text in columns.items()))
+    values = df.select(by, F.explode(cells).alias("cell")).select(by, "cell.*").groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return values.groupBy(by, "column_name").agg(
+        F.sum("n").alias("rows"), rows_where(F.col("value").isNull()).alias("nulls"), rows_where(F.trim("value") == "").alias("blanks"),
+        F.count("value").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.max(F.length("value")).alias("max_length"),
+    )

@@ -91,3 +91,29 @@ def export_columns(export: DataFrame) -> DataFrame:
     df = export.withColumnsRenamed(EXPORT_RENAMES)
     as_text = ["application_number", "funding_year", "billed_entity_number", "service_request_id"]
     return df.withColumns({c: F.col(c).cast("string") for c in as_text if c in df.columns})
+
+
+LINE_COLUMNS = (
+    "record_id", "service_request_id", "service_category", "service_type", "quantity", "entities",
+    "minimum_capacity", "maximum_capacity", "narrative",
+)
+
+
+def application_documents(lines: DataFrame) -> DataFrame:
+    """One nested document per application: its billed entity, its contact and all its service ``lines``.
+
+    Lines are ordered by service request id as text (NULL last), then record id; what holds for the whole
+    application is taken from the first. ``lines`` has every record once.
+    """
+    place = (F.col("service_request_id").isNull().alias("last"), F.col("service_request_id").alias("request"), F.col("record_id").alias("record"))
+    short = lambda columns, prefix: F.struct(*(F.col(c).alias(c.removeprefix(prefix)) for c in columns)).alias(prefix.rstrip("_"))
+    head = F.struct(
+        *place, "form_version", "funding_year", "fcc_form_470_status", F.col("rfp_documents.url").alias("document_url"),
+        short(BILLED_ENTITY_COLUMNS, "billed_entity_"), short(CONTACT_COLUMNS, "contact_"),
+    )
+    grouped = with_total_services(lines).groupBy("application_number").agg(
+        F.min(head).alias("head"), F.array_sort(F.collect_list(F.struct(*place, F.struct(*LINE_COLUMNS).alias("line")))).alias("lines"),
+        F.sum(TOTAL_COLUMN).alias("total_services"),
+    )
+    shared = ("form_version", "funding_year", "fcc_form_470_status", "document_url", "billed_entity", "contact")
+    return grouped.select("application_number", *(f"head.{c}" for c in shared), F.col("lines.line").alias("lines"), "total_services")

@@ -126,3 +126,10 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     over the (pruned) columns equals a de-duplication on ``record_id`` and runs as a hash
     aggregate with map-side combining."""
     return (df.select(*columns) if columns else df).distinct()
+
+
+def chosen_lines(df: DataFrame, versions: Sequence[str] = PREFERRED_VERSIONS) -> DataFrame:
+    """Every row of each application's first version among ``versions`` that it has; rows without an application go."""
+    eligible = version_filter(df, versions).where(F.col(APPLICATION_KEY).isNotNull())
+    first = F.rank().over(Window.partitionBy(APPLICATION_KEY).orderBy(version_priority(VERSION_COLUMN, versions)))
+    return eligible.withColumn(RANK_COLUMN, first).where(F.col(RANK_COLUMN) == 1).drop(RANK_COLUMN)

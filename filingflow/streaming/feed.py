@@ -28,6 +28,7 @@ from filingflow.functions import event_time
 from filingflow.functions.rows import PREFERRED_VERSIONS, version_priority
 from filingflow.operators import records, reports, tables
 from filingflow.schema import FEED_RECORD_COLUMNS, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from filingflow.sources.lake import YEAR_PARTITION
 
 LATE_AFTER = "2 days"
 LATE_AFTER_SECONDS = 2 * 24 * 3600
@@ -98,6 +99,8 @@ def _run(writer, checkpoint: str, start: Callable):
 # ------------------------------------------------------------------ landing parsed events
 
 
+#: Times in JSON with all six places of their seconds.
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BRONZE_COLUMNS = ["event_id", "received_at", *FEED_RECORD_COLUMNS]
 
 
@@ -114,11 +117,10 @@ def land_feed(spark: SparkSession, feed: DataFrame, paths: FeedPaths) -> None:
         try:
             good = df.where(F.col("status") == records.STATUS_OK).select(*BRONZE_COLUMNS)
             (
-                good.withColumn(BATCH_COLUMN, F.lit(batch_id))
+                good.withColumns({YEAR_PARTITION: F.col("funding_year"), BATCH_COLUMN: F.lit(batch_id)})
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("compression", "gzip")
-                .partitionBy("funding_year", BATCH_COLUMN)
+                .options(partitionOverwriteMode="dynamic", compression="gzip", timestampFormat=EXACT_TIME)
+                .partitionBy(YEAR_PARTITION, BATCH_COLUMN)
                 .json(paths.sink("bronze"))
             )
             bad = df.where(F.col("status") != records.STATUS_OK).select(
@@ -136,7 +138,7 @@ def read_bronze(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     schema = ok_events(spark.createDataFrame([], FEED_SCHEMA)).schema
     schema = schema.add(BATCH_COLUMN, "long")
     try:
-        return spark.read.schema(schema).json(paths.sink("bronze")).select(*BRONZE_COLUMNS)
+        return spark.read.schema(schema).option("timestampFormat", EXACT_TIME).json(paths.sink("bronze")).select(*BRONZE_COLUMNS)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise

@@ -20,6 +20,7 @@ MODULES = [
     "filingflow.plans.feed",
     "filingflow.plans.quality",
     "filingflow.plans.insights",
+    "filingflow.plans.applications",
 ]
 ORDERED = {"month_order"}
 DATASETS = ["sf0.01", "odd"]

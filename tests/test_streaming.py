@@ -133,3 +133,14 @@ def test_ties_go_to_the_latest_first_arrival(spark, scratch_dir):
                 monthly = streams.monthly_avg_stream(spark, _stream(spark, inbox), paths, "2026")
         assert sorted((r["record_id"], r["quantity"]) for r in streams.read_records(spark, paths).collect()) == [(1, "20"), (2, "6")]
         assert [tuple(r) for r in monthly.collect()] == [("august", 13.0, 8)]
+
+
+def test_bronze_keeps_microseconds_and_empty_years(spark, scratch_dir):
+    """Made-up events with an exact arrival time and an empty, a missing and a plain funding year."""
+    at = datetime.datetime(2025, 1, 1, 2, 3, 4, 123456)
+    events = [(k, at, json.dumps({"record_id": k, "funding_year": year})) for k, year in enumerate(["", None, "2026"])]
+    spark.createDataFrame(events, FEED_SCHEMA).write.parquet(f"{scratch_dir}/inbox")
+    paths = streams.FeedPaths(f"{scratch_dir}/out")
+    streams.land_feed(spark, _stream(spark, f"{scratch_dir}/inbox"), paths)
+    found = streams.read_bronze(spark, paths).orderBy("event_id").selectExpr("event_id", "unix_micros(received_at) % 1000000 AS us", "funding_year")
+    assert [tuple(r) for r in found.collect()] == [(0, 123456, ""), (1, 123456, None), (2, 123456, "2026")]
