@@ -7,10 +7,14 @@ part are enumerated, and each gives a signature: linked sets share at least one.
 and every pair they bring together is verified, first on small sketches that bound the difference, then on
 the whole texts.
 
+Sets of up to ``SMALL`` shingles differ in two at most. Each of them is a part of its own then, and all
+ways to leave out so many are enumerated.
+
 For sets of more than ``DOMAIN`` shingles a band looks only at a fixed share of the domain, so that a
 long text has no more signatures than a short one, and a signature stands for two shingles at least, as
 one alone mostly comes from a passage that unlike texts share. There, a pair at the very threshold is
-missed with a chance of about one in 100,000; a pair well above it practically never.
+missed with a chance of about one in 100,000; a pair well above it practically never. On request all of
+the domain is looked at, at the price of a signature for every three shingles, and no pair is missed.
 
 Texts with equal sets are one node from the start, so exact copies are never paired.
 """
@@ -23,7 +27,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
@@ -36,6 +40,8 @@ SHINGLE = 5
 LEAST = (4, 5)
 #: Upper end of the largest size band whose whole shingle domain is looked at.
 DOMAIN = 128
+#: Size up to which similar sets differ in two shingles at most; the upper end of a band.
+SMALL = 12
 #: Signatures a band has at least.
 SIGNATURES = 32
 #: Upper ends of the size bands, each about 1.4 times the one before.
@@ -80,16 +86,30 @@ def bands(size: int) -> list[int]:
     return ENDS[own : own + 2] if size * LEAST[1] > ENDS[own] * LEAST[0] else [ENDS[own]]
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
+def reduced(shingles: np.ndarray) -> np.ndarray:
+    """Signatures of a small set: all of it, and what is left without any one or two shingles where a similar set may lack them."""
+    size = len(shingles)
+    mixed = hashing.mixed(shingles + np.uint64(SMALL))
+    lacking = lambda n: (size - n) * LEAST[1] >= size * LEAST[0]
+    found = [np.zeros(1, np.uint64)] if size * LEAST[1] >= (size + 1) * LEAST[0] else []
+    if lacking(1):
+        found.append(mixed)
+    if lacking(2):
+        i, j = np.triu_indices(size, 1)
+        found.append(mixed[i] + mixed[j])
+    return hashing.mixed(mixed.sum(dtype=np.uint64) - np.concatenate([*found, np.zeros(0, np.uint64)]))
+
+
+def signatures(shingles: np.ndarray, domain: int = DOMAIN) -> np.ndarray:
     """PartEnum signatures of one set of hashes."""
     if not len(shingles):
         return np.zeros(0, np.uint64)
-    found = []
+    found = [reduced(shingles)] if len(shingles) <= SMALL else []
     for band in bands(len(shingles)):
-        own = shingles[shingles <= np.uint64((1 << 64) * DOMAIN // band - 1)] if band > DOMAIN else shingles
-        most = 2 * min(band, DOMAIN) * (LEAST[1] - LEAST[0]) // (LEAST[1] + LEAST[0])
-        if not most:  # only equal sets are alike, and those are one node already
+        if band <= SMALL:
             continue
+        own = shingles[shingles <= np.uint64((1 << 64) * domain // band - 1)] if band > domain else shingles
+        most = 2 * min(band, domain) * (LEAST[1] - LEAST[0]) // (LEAST[1] + LEAST[0])
         groups = most // 2 + 1
         parts = max(3, SIGNATURES // groups)
         mixed = hashing.mixed(own + np.uint64(band))
@@ -98,32 +118,36 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         np.add.at(sums, cells, mixed)
         sums, held = sums.reshape(groups, parts), np.bincount(cells, minlength=groups * parts).reshape(groups, parts)
         rest = (sums.sum(1, keepdims=True, dtype=np.uint64) - sums).ravel()
-        enough = (held.sum(1, keepdims=True) - held).ravel() >= (2 if band > DOMAIN else 1)
+        enough = (held.sum(1, keepdims=True) - held).ravel() >= (2 if band > domain else 0)
         place = np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 16)
         found.append(hashing.mixed(rest + hashing.mixed(place))[enough])
     return np.concatenate([*found, np.zeros(0, np.uint64)])
 
 
-@F.arrow_udf(SETS)
-def described(column: pa.Array) -> pa.Array:
+def described(text: Column, domain: int = DOMAIN) -> Column:
     """Size, 128-bit digest, signatures and sketch of each text's shingle set."""
-    sets = shingle_sets(column)
-    total = lambda salt: pa.array(
-        np.array([hashing.mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-    )
-    each = [signatures(s) for s in sets]
-    ends = np.concatenate([[0], np.cumsum([len(e) for e in each])]).astype(np.int32)
-    flat = np.concatenate([*each, np.zeros(0, np.uint64)]).view(np.int64)
-    odd = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1) for s in sets]
-    sketches = np.concatenate([*odd, np.zeros(0, np.uint8)]).astype(np.uint8).view(np.int64)
-    places = np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH // 64)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array([len(s) for s in sets], pa.int64()), total(1), total(2),
-            pa.ListArray.from_arrays(ends, flat), pa.ListArray.from_arrays(places, sketches),
-        ],
-        ["n_shingles", "high", "low", "signatures", "sketch"],
-    )
+
+    @F.arrow_udf(SETS)
+    def describe(column: pa.Array) -> pa.Array:
+        sets = shingle_sets(column)
+        total = lambda salt: pa.array(
+            np.array([hashing.mixed(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+        )
+        each = [signatures(s, domain) for s in sets]
+        ends = np.concatenate([[0], np.cumsum([len(e) for e in each])]).astype(np.int32)
+        flat = np.concatenate([*each, np.zeros(0, np.uint64)]).view(np.int64)
+        odd = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1) for s in sets]
+        sketches = np.concatenate([*odd, np.zeros(0, np.uint8)]).astype(np.uint8).view(np.int64)
+        places = np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH // 64)
+        return pa.StructArray.from_arrays(
+            [
+                pa.array([len(s) for s in sets], pa.int64()), total(1), total(2),
+                pa.ListArray.from_arrays(ends, flat), pa.ListArray.from_arrays(places, sketches),
+            ],
+            ["n_shingles", "high", "low", "signatures", "sketch"],
+        )
+
+    return describe(text)
 
 
 @F.arrow_udf(BooleanType())
@@ -136,16 +160,16 @@ def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([common > 0 and LEAST[1] * common >= LEAST[0] * (total - common) for common, total in both])
 
 
-def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", exact: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row: the group of near copies that each text belongs to.
 
     ``component_id`` is the smallest id reachable over links. NULL and empty texts have no shingles and
     link with nothing. Rows that repeat an id are one document with several texts; a NULL id keeps a
-    NULL ``component_id``. Other columns are not read.
+    NULL ``component_id``. Other columns are not read. ``exact`` looks at all shingles of long texts too.
     """
     shared_dir(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sets = rows.select("doc_id", described("text").alias("set")).select("doc_id", "set.*").checkpoint()
+    sets = rows.select("doc_id", described(F.col("text"), 1 << 62 if exact else DOMAIN).alias("set")).select("doc_id", "set.*").checkpoint()
     nodes = (
         sets.where("n_shingles > 0 and doc_id is not null")
         .groupBy("high", "low", F.col("n_shingles").alias("n"))
@@ -154,35 +178,35 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     same = Window.partitionBy("signature")
     shared = (
         nodes.select(F.struct("node", "n").alias("own"), F.explode("signatures").alias("signature"))
-        .select("own", "signature", F.min("own").over(same).alias("first"), F.max("own").over(same).alias("last"))
+        .select("own", "signature", F.min("own").over(same).alias("first"), F.max("own").over(same).alias("last"), F.count("own").over(same).alias("members"))
         .where("first <> last")
-        .select("own", "signature", "first")
+        .select("own", "signature", "first", "members")
         .checkpoint()
     )
     wanted = shared.select(F.col("own.node").alias("doc_id")).distinct().join(sets.select("doc_id", "sketch"), "doc_id")
     texts = rows.join(wanted, "doc_id").checkpoint()
     groups = components(verified(shared.select(F.col("first").alias("x"), F.col("own").alias("y")), texts), "a", "b")
-    placed = shared.join(groups, F.col("own.node") == F.col("id"), "left").select(
-        "signature", "own", F.coalesce("component_id", "own.node").alias("at")
-    )
+    groups = groups.select(F.col("id").alias("node"), F.col("component_id").alias("at")).checkpoint()
+    # The first member of a signature was compared with all others, so two members need no second look.
     apart = (
-        placed.select("*", F.min("at").over(same).alias("least"), F.max("at").over(same).alias("most"))
+        shared.where("members > 2").select("signature", "own.*").join(groups, "node", "left").withColumn("at", F.coalesce("at", "node"))
+        .select("*", F.min("at").over(same).alias("least"), F.max("at").over(same).alias("most"))
         .where("least <> most")
-        .select("signature", "own.*", "at")
+        .select("signature", "node", "n", "at")
         .join(texts.select(F.col("doc_id").alias("node"), "sketch"), "node")
     )
     rest = verified(close_pairs(apart), texts)
-    placed = placed.select(F.col("own.node").alias("node"), "at").distinct()
-    joined = rest.join(placed.select(F.col("node").alias("a"), F.col("at").alias("at_a")), "a").join(
-        placed.select(F.col("node").alias("b"), F.col("at").alias("at_b")), "b"
-    )
-    merged = components(joined, "at_a", "at_b").withColumnRenamed("id", "at")
-    final = placed.join(merged, "at", "left").select("node", F.coalesce("component_id", "at").alias("component_id"))
+    for end in ("a", "b"):
+        placed = groups.select(F.col("node").alias(end), F.col("at").alias(f"at_{end}"))
+        rest = rest.join(placed, end, "left").withColumn(f"at_{end}", F.coalesce(f"at_{end}", end))
+    merged = components(rest, "at_a", "at_b").withColumnRenamed("id", "at")
     return (
         sets.select("doc_id", "n_shingles", "high", "low")
         .join(nodes.select("high", "low", F.col("n").alias("n_shingles"), "node"), ["high", "low", "n_shingles"], "left")
-        .join(final, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "node", "doc_id").alias("component_id"))
+        .join(groups, "node", "left")
+        .withColumn("at", F.coalesce("at", "node", "doc_id"))
+        .join(merged, "at", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "at").alias("component_id"))
     )
 
 
