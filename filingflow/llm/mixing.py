@@ -1,12 +1,12 @@
-"""Interleaving sources to target weights, each placed by arithmetic of its own.
+"""Interleaving sources to target weights by proportionate fair scheduling.
 
-Each source's documents are dealt into blocks of about equal size, and time into slots of one block.
-The two lightest sources are merged into one, whose blocks they take in proportion to their weights, and
-so on until one is left. A block's slot follows from its number by going through the merges of its
-source, so slots are never handed out one after another.
+Each source's documents are dealt into blocks of about equal size, and time into slots of one block. Block
+k of a source with share w of the total weight may not come before slot k / w and has to come before slot
+(k + 1) / w. Slots go to the released block with the earliest deadline, which meets every deadline. So
+after any number of slots each source is less than one block off its exact share, however long the run.
 
-Each merge rounds to half a block, and two merges at least halve what was off before. So after any
-number of slots every source is within two blocks of its exact share, however long the run.
+Blocks grow with the corpus once there are ``BLOCKS`` of them, so the schedule stays small. One row per
+source passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -16,45 +16,38 @@ from collections import Counter
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents in a block, on average.
-BLOCK = 64
-#: Relative distance at which a block counts as falling on the border of two slots.
-BORDER = 1e-12
+#: Documents in a block, on average, and the number of blocks from which on they hold more.
+BLOCK, BLOCKS = 64, 1 << 18
+MIX_COLUMNS = ("mix_source", "mix_block", "mix_slot")
 
 
-def merges_of(weights: dict[str | None, float]) -> dict[str | None, list[float]]:
-    """The share of each source in every merge it goes through; that of the lighter side is negative."""
-    if min(weights.values(), default=1) <= 0:
+def schedule(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """The slots of each source's blocks. A source that has run out leaves its share to the others."""
+    if min(weights, default=1) <= 0:
         raise ValueError("weights must be positive")
-    waiting = [(w, k) for k, w in enumerate(weights.values())]
-    heapq.heapify(waiting)
-    into: list[tuple[int, float] | None] = [None] * len(waiting)
-    while len(waiting) > 1:
-        (light, a), (heavy, b) = heapq.heappop(waiting), heapq.heappop(waiting)
-        into[a], into[b] = (len(into), -light / (light + heavy)), (len(into), heavy / (light + heavy))
-        heapq.heappush(waiting, (light + heavy, len(into)))
-        into.append(None)
-    found = {}
-    for k, source in enumerate(weights):
-        found[source], at = [], into[k]
-        while at:
-            found[source].append(at[1])
-            at = into[at[0]]
-    return found
-
-
-def slot_of(block: Column, merges: Column) -> Column:
-    """The slot of a source's block, given the block's number and the source's merges."""
-
-    def merged(number: Column, share: Column) -> Column:
-        place = (number + 0.5) / F.abs(share)
-        heavy, light = F.ceil(place * (1 - BORDER)) - 1, F.floor(place * (1 + BORDER))
-        return F.when(share > 0, heavy).otherwise(light).cast("double")
-
-    return F.aggregate(merges, block.cast("double"), merged).cast("long")
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    unit = max((d for _, d in ratios), default=1)  # denominators are powers of two
+    parts = [n * (unit // d) for n, d in ratios]
+    total = sum(parts)
+    slots: list[list[int]] = [[] for _ in weights]
+    waiting = [(0, s) for s, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int]] = []
+    time = slot = 0
+    while waiting or ready:
+        if not ready:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * total // parts[s]), s))
+        s = heapq.heappop(ready)[1]
+        slots[s].append(slot)
+        slot, time = slot + 1, time + 1
+        if len(slots[s]) < blocks[s]:
+            heapq.heappush(waiting, (len(slots[s]) * total // parts[s], s))
+    return slots
 
 
 def source_sizes(documents: DataFrame, source: str = "source") -> dict[str, int]:
@@ -66,25 +59,31 @@ def mixed(documents: DataFrame, weights: dict[str, float], other: float, doc_id:
     """``documents`` with the columns ``mix_source``, ``mix_block`` and ``mix_slot``, sorted by slot.
 
     Sources without a weight, and a NULL source, share the weight ``other`` as one source whose
-    ``mix_source`` is NULL. Every row stays, once: when a source has no blocks left, its later slots are
-    empty and the others go on. Rows that repeat an id fall into one block.
+    ``mix_source`` is NULL. Every row stays, once. Rows that repeat an id fall into one block. Columns of
+    ``documents`` named like the new ones are replaced.
     """
     named = {r[0]: (r[0] if r[0] in weights else None, r[1]) for r in documents.groupBy(source).count().collect()}
     sizes: Counter[str | None] = Counter()
     for s, n in named.values():
         sizes[s] += n
-    merges = merges_of({s: other if s is None else weights[s] for s in sizes})
+    size = max(BLOCK, ceil(sum(sizes.values()) / BLOCKS))
+    slots = schedule([other if s is None else weights[s] for s in sizes], [ceil(n / size) for n in sizes.values()])
+    by_source = dict(zip(sizes, slots))
     rows = {
-        "mix_key": pa.array(named, pa.string()),
+        "key": pa.array(named, pa.string()),
         "mix_source": pa.array([s for s, _ in named.values()], pa.string()),
-        "mix_blocks": pa.array([ceil(sizes[s] / BLOCK) for s, _ in named.values()], pa.int64()),
-        "mix_merges": pa.array([merges[s] for s, _ in named.values()], pa.list_(pa.float64())),
     }
     sources = documents.sparkSession.createDataFrame(pa.table(rows))
+    planned = documents.sparkSession.createDataFrame(
+        pa.table({"mixed": pa.array(by_source, pa.string()), "slots": pa.array(by_source.values(), pa.list_(pa.int32()))})
+    )
+    sources = sources.join(planned, F.col("mix_source").eqNullSafe(F.col("mixed")))
+    kept = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c.lower() not in MIX_COLUMNS))
+    held = documents.select(kept.alias("document"), F.col(doc_id).alias("id"), F.col(source).alias("source"))
     return (
-        documents.join(F.broadcast(sources), F.col(source).eqNullSafe(F.col("mix_key")), "left")
-        .withColumn("mix_block", F.pmod(F.xxhash64(doc_id), "mix_blocks"))
-        .withColumn("mix_slot", slot_of(F.col("mix_block"), F.col("mix_merges")))
-        .drop("mix_key", "mix_blocks", "mix_merges")
-        .sort("mix_slot", F.xxhash64(doc_id, F.lit(1)))
+        held.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("key")))
+        .withColumn("mix_block", F.pmod(F.xxhash64("id"), F.size("slots").cast("long")))
+        .select("document", "id", "mix_source", "mix_block", F.get("slots", F.col("mix_block").cast("int")).cast("long").alias("mix_slot"))
+        .sort("mix_slot", F.xxhash64("id", F.lit(1)))
+        .select("document.*", *MIX_COLUMNS)
     )

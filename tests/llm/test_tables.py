@@ -6,6 +6,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from filingflow.llm import archive, mixing, near_vectors, pivots, queries
@@ -78,35 +79,29 @@ def test_archive_gives_every_page_back(spark, scratch_dir):
     assert bytes(found[3]["record"]).endswith(b"Content-Length: 5\r\n\r\nshort\r\n\r\n")
 
 
-def slots(spark, weights, n):
-    """The slots below ``n`` that each source gets, in order."""
-    total = sum(weights.values())
-    rows = [(s, merges, int(n * weights[s] / total) + 3) for s, merges in mixing.merges_of(weights).items()]
-    blocks = spark.createDataFrame(rows, "source string, merges array<double>, n int").withColumn("block", F.explode(F.sequence(F.lit(0), "n")))
-    found = {s: [] for s in weights}
-    for s, slot in blocks.select("source", mixing.slot_of(F.col("block"), F.col("merges")).alias("slot")).where(F.col("slot") < n).collect():
-        found[s].append(slot)
-    return {s: np.sort(np.array(own)) for s, own in found.items()}
-
-
-def furthest_off(found, weights, n):
-    """Most blocks that a source is off its exact share after any number of slots."""
+def furthest_off(weights, n):
+    """Most blocks that a source is off its exact share after any number of the first ``n`` slots."""
+    found = mixing.schedule(weights, [int(n * w / sum(weights)) + 2 for w in weights])
+    assert sorted(k for own in found for k in own) == list(range(sum(map(len, found))))
     ends = np.arange(1, n + 1)
-    return max(np.abs(np.searchsorted(own, ends) - ends * weights[s] / sum(weights.values())).max() for s, own in found.items())
+    return max(np.abs(np.searchsorted(own, ends) - ends * (w / sum(weights))).max() for own, w in zip(found, weights))
 
 
-def test_every_source_stays_within_a_block_of_its_share(spark):
-    weights = {"a": 5.0, "b": 3.0, None: 1.5, "c": 0.5}
-    found = slots(spark, weights, 200)
-    assert furthest_off(found, weights, 200) < 1
-    assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(200))
+@pytest.mark.parametrize("weights, n", [
+    ([5.0, 3.0, 1.5, 0.5], 200),
+    ([1.0] * 19 + [1.97, 0.004], 50_000),
+    ([k**0.5 for k in range(1, 400)], 20_000),
+    ([1.0], 10),
+])
+def test_every_source_stays_within_a_block_of_its_share(weights, n):
+    assert furthest_off(weights, n) < 1
 
 
-def test_shares_do_not_drift_over_a_long_run(spark):
-    weights = {f"s{k}": 1.0 for k in range(19)} | {"hot": 1.97, "rare": 0.004}
-    found = slots(spark, weights, 50_000)
-    assert furthest_off(found, weights, 50_000) < 2
-    assert sorted(np.concatenate(list(found.values())).tolist()) == list(range(50_000))
+def test_sources_that_run_out_leave_their_share(spark):
+    found = mixing.schedule([2.0, 1.0, 1.0], [2, 50, 100])
+    assert sorted(k for own in found for k in own) == list(range(152))
+    assert found[0][-1] < 4 and abs(sum(k < 60 for k in found[1]) - 29) <= 1
+    assert mixing.schedule([], []) == []
 
 
 def test_every_source_keeps_its_own_weight(spark):
@@ -117,10 +112,12 @@ def test_every_source_keeps_its_own_weight(spark):
 
 
 def test_mixing_keeps_every_row(spark):
-    rows = [(i % 400 if i else None, "t", "a" if i % 3 else None, 1) for i in range(900)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int")
+    rows = [(i % 400 if i else None, "t", "a" if i % 3 else None, 1, 2, 3) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_blocks int, key int, id int")
     found = mixing.mixed(table, {"a": 2.0, "unseen": 1.0}, other=1.0)
     assert Counter(tuple(r) for r in found.select(*table.columns).collect()) == Counter(rows)
+    clashing = mixing.mixed(table.withColumn("mix_slot", F.lit("x")), {"a": 2.0}, other=1.0)
+    assert clashing.columns == [*table.columns, "mix_source", "mix_block", "mix_slot"] and clashing.schema["mix_slot"].dataType.simpleString() == "bigint"
     assert mixing.mixed(table.limit(0), {"a": 1.0}, other=1.0).count() == 0
 
 
