@@ -22,7 +22,7 @@ FILE_ROWS = 1 << 40
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """``docs``, read from files, with ``place``: the rank of each row in the order the files were written in.
+    """(doc, place): the rows of ``docs``, read from files, and the rank of each in the order they were written in.
 
     Spark reads files in another order than it wrote them, so the order is taken from their numbers.
     """
@@ -30,8 +30,8 @@ def placed(docs: DataFrame) -> DataFrame:
     number = lambda path: int((re.search(r"/part-(\d+)[^/]*$", path) or [0, 0])[1])
     files = [(path, k * FILE_ROWS) for k, path in enumerate(sorted(paths, key=lambda path: (number(path), path)))]
     starts = docs.sparkSession.createDataFrame(files, "path string, start long")
-    rows = docs.select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
-    return rows.join(F.broadcast(starts), "path").select(*docs.columns, (F.col("start") + F.col("row")).alias("place"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    return rows.join(F.broadcast(starts), "path").select("doc", (F.col("start") + F.col("row")).alias("place"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,18 +47,19 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     without an id stays only if no row of its group has one.
     """
     rows = placed(docs)
-    groups = similar_texts.similar_texts(rows, "place").select(F.col("doc_id").alias("place"), "component_id")
-    members = groups.join(rows.select("place", "doc_id"), "place").checkpoint()
+    groups = similar_texts.similar_texts(rows.select("place", "doc.text"), "place").select(F.col("doc_id").alias("place"), "component_id")
+    members = groups.join(rows.select("place", "doc.doc_id"), "place").checkpoint()
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"))
     kept = members.groupBy("component_id").agg(best.alias("best")).select("best.place")
-    return rows.join(members.join(kept, "place", "left_anti").select("place"), "place", "left_anti").select(*docs.columns)
+    return rows.join(members.join(kept, "place", "left_anti").select("place"), "place", "left_anti").select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with the secrets in its text replaced by their kind."""
-    found = docs.withColumn("found", credentials.credential_spans(F.col("text")))
-    clean = found.withColumn("text", credentials.redacted(F.col("text"), F.col("found")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), credentials.credential_spans(F.col("text")).alias("found"))
+    clean = found.select("doc", credentials.redacted(F.col("doc.text"), F.col("found")).alias("clean"))
+    fresh = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*(fresh.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document, in the order of ``docs``, which ``place`` keeps."""
-    return placed(docs).sort("place").select("doc_id", "lang", "source", Reader(spark).encode(F.col("text")).alias("ids"), "place")
+    return placed(docs).sort("place").select("doc.doc_id", "doc.lang", "doc.source", Reader(spark).encode(F.col("doc.text")).alias("ids"), "place")
 
 
 STAGES = [
