@@ -123,20 +123,52 @@ def suffixes(found: Words, langs: pa.Array, groups: Groups, longest: int) -> pa.
         parts.append(found.names.take(pa.array(at, mask=at == none)))
         whole = hashing.mixed(whole + hashes[at])
     group, complete = groups.of(hashes[word[first]], whole)
+    lang = found.lang[first]
+    order = np.lexsort((lang, group))
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1) | np.diff(lang[order], prepend=-1))
+    texts = pc.binary_join_element_wise(*parts, " ", null_handling="skip").take(pa.array(order))
+    packed = [pack(texts[a:b], counts[order[a:b]]) for a, b in zip(starts, [*starts[1:], len(order)])]
+    held = order[starts]
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(group), pa.array(complete), langs.take(pa.array(found.lang[first])),
-            pc.binary_join_element_wise(*parts, " ", null_handling="skip"), pa.array(counts),
+            pa.array(group[held]), pa.array(complete[held]), langs.take(pa.array(lang[held])), pa.array(np.diff(starts, append=len(order))),
+            pa.array([size for size, _ in packed], pa.int64()), pa.array([leaves for _, leaves in packed], pa.binary()),
         ],
-        ["group", "complete", "lang", "suffix", "n"],
+        ["group", "complete", "lang", "held", "size", "leaves"],
     )
 
 
-def subtree(leaves: pa.Table, longest: int, least: int) -> pa.Table:
+def pack(texts: pa.Array, counts: np.ndarray) -> tuple[int, bytes]:
+    """Suffixes and their numbers as compressed bytes, with the size before; neighbours start alike and take little room."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.diff(ends).tobytes() + counts.astype(np.int32).tobytes() + texts.buffers()[2][int(ends[0]) : int(ends[-1])].to_pybytes()
+    return len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack(packed: pa.Table) -> pa.Table:
+    """(lang, complete, suffix, n) of every leaf in packed rows."""
+    lengths, counts, texts = [], [], []
+    held = packed["held"].to_numpy()
+    for n, size, leaves in zip(held.tolist(), packed["size"].to_pylist(), packed["leaves"]):
+        raw = pa.decompress(leaves.as_buffer(), size, "zstd", asbytes=True)
+        lengths.append(np.frombuffer(raw, np.int32, n))
+        counts.append(np.frombuffer(raw, np.int32, n, 4 * n))
+        texts.append(raw[8 * n :])
+    ends = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
+    row = pa.array(np.repeat(np.arange(len(packed)), held))
+    return pa.table({
+        "lang": packed["lang"].take(row), "complete": packed["complete"].take(row),
+        "suffix": pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(b"".join(texts))),
+        "n": np.concatenate(counts).astype(np.int64),
+    })
+
+
+def subtree(packed: pa.Table, longest: int, least: int) -> pa.Table:
     """How often each phrase at the start of a group's suffixes occurs, and all places by language as an empty phrase.
 
     Phrases that the group has all occurrences of are left out below ``least``.
     """
+    leaves = unpack(packed)
     split = pc.split_pattern(leaves["suffix"].combine_chunks(), " ")
     size = split.value_lengths().to_numpy()
     words, starts = split.values, split.offsets.to_numpy()[:-1]
@@ -173,7 +205,7 @@ def phrase_counts(documents: DataFrame, longest: int, least: int, lang: str = "l
         for langs, found in runs(batches):
             yield suffixes(found, langs, groups, longest)
 
-    leaves = rows.mapInArrow(dealt, "group long, complete boolean, lang string, suffix string, n long")
+    leaves = rows.mapInArrow(dealt, "group long, complete boolean, lang string, held long, size long, leaves binary")
     nodes = leaves.groupBy("group").applyInArrow(lambda t: subtree(t, longest, least), COUNTS)
     counts = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= least) | (F.col("words") == 0))
