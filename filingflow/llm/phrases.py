@@ -26,9 +26,9 @@ from filingflow.llm import hashing
 from filingflow.session import shared_dir
 
 #: Places that one group may hold, and the number of classes that first words are counted in.
-BUDGET, CLASSES = 1 << 17, 1 << 16
+BUDGET, CLASSES = 1 << 19, 1 << 16
 #: Bytes of text taken together.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 22
 UNKNOWN = "und"
 COUNTS = "lang string, phrase string, words int, n long, whole boolean"
 
