@@ -166,7 +166,8 @@ def unpack(packed: pa.Table) -> pa.Table:
 def subtree(packed: pa.Table, longest: int, least: int) -> pa.Table:
     """How often each phrase at the start of a group's suffixes occurs, and all places by language as an empty phrase.
 
-    Phrases that the group has all occurrences of are left out below ``least``.
+    Phrases that the group has all occurrences of are left out below ``least``. Those of ``longest`` words
+    are whole suffixes, so one group always has them all.
     """
     leaves = unpack(packed)
     split = pc.split_pattern(leaves["suffix"].combine_chunks(), " ")
@@ -182,7 +183,8 @@ def subtree(packed: pa.Table, longest: int, least: int) -> pa.Table:
         phrase = pc.binary_join_element_wise(*nodes, " ").filter(kept)
         level = leaves.select([*keys, "n"]).filter(kept).append_column("phrase", phrase)
         level = level.group_by([*keys, "phrase"]).aggregate([("n", "sum")])
-        levels.append((k + 1, level.filter(pc.or_(pc.invert(level["complete"]), pc.greater_equal(level["n_sum"], least)))))
+        often = pc.greater_equal(level["n_sum"], least)
+        levels.append((k + 1, level.filter(often if k + 1 == longest else pc.or_(pc.invert(level["complete"]), often))))
     tables = [
         pa.table({
             "lang": t["lang"], "phrase": t["phrase"] if k else pa.array([""] * len(t), pa.string()),
