@@ -7,6 +7,8 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,12 +345,9 @@ def _pivot_sql(source: str, value: str, names: list[str]) -> str:
 MONTH_PIVOT_SQL = _pivot_sql(MONTHLY_AVG_SERVICES_SQL, "avg_services_requested", ff.MONTH_NAMES)
 
 
-def limit_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Any ``n`` raw records (the first ``n`` by record id, for a repeatable preview)."""
-    return reports.limit_rows(read_filings(spark, data_dir), n, order_by=["record_id"])
-
-
-LIMIT_ROWS_SQL = "SELECT * FROM filings ORDER BY record_id LIMIT 100"
+def limit_rows(spark: SparkSession, data_dir: str, n: int = 100, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` raw records, read from as few files as hold them; with ``order_by`` the first ``n`` in that order."""
+    return reports.limit_rows(read_filings(spark, data_dir), n, order_by)
 
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from filingflow.plans.core import DEFAULT_YEAR
 from filingflow.schema import MONTHLY_TABLE, OUTPUT_TABLES, RFP_TABLE_SCHEMA
 from filingflow.session import run_dir
 from filingflow.sources import lake
-from filingflow.sources.paged import PAGE_COLUMN, PAGED_SCHEMA, read_pages
+from filingflow.sources.paged import PAGE_COLUMN, PAGED_SCHEMA, number_records, read_pages
 from filingflow.sources.runs import RecordRuns
 
 # Pages per landed chunk for each parallel reader: the first chunk keeps every reader busy for a
@@ -121,6 +121,8 @@ def land_pages(
     if growing:
         pages_per_chunk = PAGES_PER_READER_IN_CHUNK * readers
     last, finished = landing.progress(spark)
+    if transport is None and not finished:
+        source = number_records(spark, source, f"{landing.staging}/index-{uuid.uuid4().hex}")
     chunks = 0
     while not finished:
         first, end = last + 1, last + pages_per_chunk
@@ -212,13 +214,14 @@ def ingest_raw_resume(spark: SparkSession, data_dir: str, year: str = DEFAULT_YE
 
 def paged_scan(spark: SparkSession, data_dir: str, limit: int = 2000, readers: int = 4) -> DataFrame:
     """All filings records, read page by page from the paged source."""
-    return read_pages(spark, filings_source(data_dir, limit, readers)).drop(PAGE_COLUMN)
+    options = number_records(spark, filings_source(data_dir, limit, readers), run_dir(spark, "page-index"))
+    return read_pages(spark, options).drop(PAGE_COLUMN)
 
 
 def paged_scan_filtered(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Filings records of one funding year, filtered by the source itself."""
     options = {**filings_source(data_dir), "where_column": "funding_year", "where_value": year}
-    return read_pages(spark, options).drop(PAGE_COLUMN)
+    return read_pages(spark, number_records(spark, options, run_dir(spark, "page-index"))).drop(PAGE_COLUMN)
 
 
 # ------------------------------------------------------------------ the output layer of one year
@@ -443,9 +446,8 @@ def non_empty_guard(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR
 # ------------------------------------------------------------------ many years
 
 
-def tables_by_year(raw: DataFrame) -> dict[str, DataFrame]:
-    """The four application tables computed within each funding year, each with its year column."""
-    preferred = versions.preferred_version(raw, keys=("funding_year", "application_number"))
+def tables_by_year(preferred: DataFrame) -> dict[str, DataFrame]:
+    """The four application tables from the preferred rows of each funding year, each with its year column."""
     year = F.col("funding_year").alias(lake.YEAR_PARTITION)
     out = {"rfp_table": tables.rfp_table(preferred).withColumn(lake.YEAR_PARTITION, F.col("funding_year"))}
     for name, cols in (
@@ -457,10 +459,15 @@ def tables_by_year(raw: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def write_years(tables_: Mapping[str, DataFrame], root: str) -> None:
-    """Write tables partitioned by funding year, replacing only the years they hold."""
-    for name, df in tables_.items():
-        lake.year_overwrite(df, lake.by_year_path(root, name), lake.YEAR_PARTITION)
+def write_years(raw: DataFrame, root: str) -> int:
+    """Choose the preferred rows of each funding year once and write all tables from them, partitioned by
+    year. Only the years that ``raw`` holds are replaced. Returns the number of preferred rows."""
+    chosen = versions.preferred_version(raw.drop("narrative"), keys=("funding_year", "application_number"))
+    preferred, rows = preferred_once(chosen)
+    if rows:
+        for name, df in tables_by_year(preferred).items():
+            lake.year_overwrite(df, lake.by_year_path(root, name), lake.YEAR_PARTITION)
+    return rows
 
 
 def read_rfp_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -470,24 +477,22 @@ def read_rfp_by_year(spark: SparkSession, root: str) -> DataFrame:
 def multi_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every funding year in one run, write the tables partitioned by year, read back."""
     root = run_dir(spark, "backfill")
-    write_years(tables_by_year(read_filings(spark, data_dir)), root)
+    write_years(read_filings(spark, data_dir), root)
     return read_rfp_by_year(spark, root)
 
 
-def rewrite_year(spark: SparkSession, raw: DataFrame, root: str, year: str) -> None:
+def rewrite_year(raw: DataFrame, root: str, year: str) -> None:
     """Recompute one funding year and replace only its partitions; an empty result is an error."""
-    year_rows = raw.where(F.col("funding_year") == F.lit(year))
-    fresh = tables_by_year(year_rows)
-    lake.non_empty_guard(fresh["rfp_table"], f"result of funding year {year}")
-    write_years(fresh, root)
+    if not write_years(raw.where(F.col("funding_year") == F.lit(year)), root):
+        raise lake.EmptyExtractError(f"refusing to write an empty result of funding year {year}")
 
 
 def year_scoped_overwrite(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Write every year, then rewrite ``year`` alone; the other years keep their data."""
     root = run_dir(spark, "year-overwrite")
     raw = read_filings(spark, data_dir)
-    write_years(tables_by_year(raw), root)
-    rewrite_year(spark, raw, root, year)
+    write_years(raw, root)
+    rewrite_year(raw, root, year)
     return read_rfp_by_year(spark, root)
 
 

@@ -17,7 +17,7 @@ Values are passed as data, never pasted into a query text.
 Options of ``spark.read.format("paged")``:
 
 - ``transport``: ``parquet`` (serve a Parquet dataset, option ``path``, in the order of
-  ``order_by``), ``http`` (a JSON API, options ``url`` and ``dataset``) or ``module:attribute``
+  ``order_by``; option ``index`` from ``number_records`` for large tables), ``http`` (a JSON API, options ``url`` and ``dataset``) or ``module:attribute``
   naming a factory that takes the options and returns a transport.
 - ``limit`` (2000), ``readers`` (4), ``attempts`` (3), ``retry_delay`` (5 seconds).
 - ``where_column`` and ``where_value``: the equality filter the source applies.
@@ -35,11 +35,15 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -72,89 +76,127 @@ class Later:
 class ParquetPages:
     """Serves a Parquet file or directory as pages, in ascending ``order_by`` order.
 
-    The order is stable across requests (ties keep their stored order). Each process builds the
-    order of the matching rows once, from the key and filter columns only, and then reads just the
-    row groups a page needs.
+    ``index`` is a folder written by ``number_records``: a page then opens the part of the index that
+    lists its records, and the row groups that hold them. Without it the order of the whole table is
+    worked out in the reading process, which suits small tables only.
     """
 
-    _cache: dict[tuple, pa.Table] = {}
-
     # Decoded row groups kept by one reader, so consecutive pages from one group read it once.
     CACHED_ROW_GROUPS = 4
 
-    def __init__(self, path: str, order_by: str = "record_id") -> None:
+    def __init__(self, path: str, order_by: str = "record_id", index: str | None = None) -> None:
         self.path = path
         self.order_by = order_by
-        self._groups: dict[tuple[int, int], pa.Table] = {}
-
-    def _row_group(self, files: list[str], file_no: int, group: int) -> pa.Table:
-        key = (file_no, group)
+        self.index = index
+        self._groups: dict[tuple[str, int], pa.Table] = {}
+        self._footers: dict[str, list[int]] = {}
+        self._parts: list[tuple[str, int]] | None = None
+        self._orders: dict[tuple, pa.Table] = {}
+
+    def _row_group(self, file: str, group: int) -> pa.Table:
+        key = (file, group)
         if key not in self._groups:
             if len(self._groups) >= self.CACHED_ROW_GROUPS:
                 self._groups.pop(next(iter(self._groups)))
-            self._groups[key] = pq.ParquetFile(files[file_no]).read_row_group(group)
+            self._groups[key] = parquet_file(file).read_row_group(group)
         return self._groups[key]
 
-    def _files(self) -> list[str]:
-        import pyarrow.dataset as ds
-
-        return sorted(ds.dataset(self.path, format="parquet").files)
-
-    def _index(self, where: Mapping[str, str | Later] | None) -> pa.Table:
-        key = (self.path, self.order_by, tuple(sorted((where or {}).items(), key=lambda item: item[0])))
-        if key not in self._cache:
+    def _group_starts(self, file: str) -> list[int]:
+        """Row numbers at which the row groups of a file start, and their end."""
+        if file not in self._footers:
+            footer = parquet_file(file).metadata
+            self._footers[file] = [0, *accumulate(footer.row_group(g).num_rows for g in range(footer.num_row_groups))]
+        return self._footers[file]
+
+    def _listed(self, offset: int, limit: int) -> pa.Table:
+        """File and row of the records from ``offset``, from the parts of the index that list them."""
+        if self._parts is None:
+            self._parts = [(file, self._group_starts(file)[-1]) for file in parquet_files(self.index)]
+        found, start = [], 0
+        for file, rows in self._parts:
+            first, last = max(offset - start, 0), min(offset + limit - start, rows)
+            if first < last:
+                found.append(parquet_file(file).read(columns=["file", "row"]).slice(first, last - first))
+            start += rows
+        return pa.concat_tables(found) if found else pa.table({"file": [], "row": []})
+
+    def _ordered(self, where: Mapping[str, str | Later] | None) -> pa.Table:
+        """File and row of all matching records in order."""
+        key = tuple(sorted((where or {}).items(), key=lambda item: item[0]))
+        if key not in self._orders:
             parts = []
-            for file_no, f in enumerate(self._files()):
-                cols = [self.order_by, *sorted(where or {})]
-                t = pq.read_table(f, columns=cols)
-                n = t.num_rows
-                mask = None
+            for file in parquet_files(self.path):
+                t = parquet_file(file).read(columns=[self.order_by, *sorted(where or {})])
+                part = pa.table({"key": t[self.order_by], "file": pa.array([file] * len(t), pa.string()), "row": pa.array(range(len(t)), pa.int64())})
                 for c, v in (where or {}).items():
                     if isinstance(v, Later):
-                        m = pc.or_kleene(pc.is_null(t[c]), pc.greater(t[c], pa.scalar(v.than, t.schema.field(c).type)))
+                        kept = pc.or_kleene(pc.is_null(t[c]), pc.greater(t[c], pa.scalar(v.than, t.schema.field(c).type)))
                     else:
-                        m = pc.equal(t[c], pa.scalar(v, t.schema.field(c).type))
-                    mask = m if mask is None else pc.and_(mask, m)
-                idx = pa.table(
-                    {
-                        "k": t[self.order_by],
-                        "f": pa.array([file_no] * n, pa.int32()),
-                        "r": pa.array(range(n), pa.int64()),
-                    }
-                )
-                if mask is not None:
-                    idx = idx.filter(pc.fill_null(mask, False))
-                parts.append(idx)
-            index = pa.concat_tables(parts) if parts else pa.table({"k": [], "f": [], "r": []})
-            index = index.sort_by([("k", "ascending"), ("f", "ascending"), ("r", "ascending")])
-            self._cache[key] = index
-        return self._cache[key]
+                        kept = pc.equal(t[c], pa.scalar(v, t.schema.field(c).type))
+                    part, t = part.filter(kept), t.filter(kept)
+                parts.append(part)
+            order = [("key", "ascending"), ("file", "ascending"), ("row", "ascending")]
+            self._orders[key] = pa.concat_tables(parts).sort_by(order) if parts else pa.table({"file": [], "row": []})
+        return self._orders[key]
 
     def fetch(self, offset: int, limit: int, where: Mapping[str, str | Later] | None = None) -> pa.Table:
-        page = self._index(where).slice(offset, limit)
+        page = self._listed(offset, limit) if self.index else self._ordered(where).slice(offset, limit)
         if page.num_rows == 0:
             return RAW_SCHEMA_ARROW.empty_table()
-        files = self._files()
-        by_file: dict[int, list[tuple[int, int]]] = {}
-        for pos, (f, r) in enumerate(zip(page["f"].to_pylist(), page["r"].to_pylist())):
-            by_file.setdefault(f, []).append((pos, r))
-        parts, order = [], []
-        for f, items in by_file.items():
-            pf = pq.ParquetFile(files[f])
-            sizes = [pf.metadata.row_group(g).num_rows for g in range(pf.num_row_groups)]
-            bounds = [sum(sizes[:g]) for g in range(len(sizes))]
-            group_of = {r: bisect.bisect_right(bounds, r) - 1 for _, r in items}
-            groups = sorted(set(group_of.values()))
-            base, acc = {}, 0
-            for g in groups:
-                base[g] = acc
-                acc += sizes[g]
-            data = pa.concat_tables([self._row_group(files, f, g) for g in groups])
-            local = [base[group_of[r]] + r - bounds[group_of[r]] for _, r in items]
-            parts.append(data.take(pa.array(local, pa.int64())))
-            order += [pos for pos, _ in items]
-        table = pa.concat_tables(parts)
-        return table.take(pa.array(sorted(range(len(order)), key=order.__getitem__), pa.int64()))
+        places: dict[tuple[str, int], list[tuple[int, int]]] = {}
+        for at, (file, row) in enumerate(zip(page["file"].to_pylist(), page["row"].to_pylist())):
+            starts = self._group_starts(file)
+            group = bisect.bisect_right(starts, row) - 1
+            places.setdefault((file, group), []).append((at, row - starts[group]))
+        parts = [self._row_group(*key).take(pa.array([row for _, row in held], pa.int64())) for key, held in places.items()]
+        order = [at for held in places.values() for at, _ in held]
+        return pa.concat_tables(parts).take(pc.sort_indices(pa.array(order, pa.int64())))
+
+
+def parquet_files(path: str) -> list[str]:
+    """The Parquet files at a path or URI, by name."""
+    if "://" not in path and not path.startswith("file:"):
+        return sorted(ds.dataset(path, format="parquet").files)
+    system, inner = fs.FileSystem.from_uri(path)
+    start = path.removesuffix(inner)
+    return sorted(start + file for file in ds.dataset(inner, format="parquet", filesystem=system).files)
+
+
+def parquet_file(file: str) -> pq.ParquetFile:
+    if "://" not in file and not file.startswith("file:"):
+        return pq.ParquetFile(file)
+    system, inner = fs.FileSystem.from_uri(file)
+    return pq.ParquetFile(inner, filesystem=system)
+
+
+def number_records(spark: SparkSession, options: Mapping[str, str], index: str) -> dict[str, str]:
+    """List the records that a ``parquet`` source with ``options`` serves, in their order, in the folder ``index``.
+
+    One Spark job sorts each record's file and row by the key; of the table it reads the key and the
+    filter columns only. Returns ``options`` with the index, so that no reader has to order the table.
+    Options of other transports, or with an index, are returned as they are.
+    """
+    if options.get("transport", "parquet") != "parquet" or options.get("index"):
+        return dict(options)
+    key = options.get("order_by", "record_id")
+    rows = spark.read.parquet(options["path"])
+    for column, value in filters(options).items():
+        wanted = F.col(column).isNull() | (F.col(column) > value.than) if isinstance(value, Later) else F.col(column) == value
+        rows = rows.where(wanted)
+    rows = rows.select(F.col(key).alias("key"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = [F.col("key").asc_nulls_last(), "file", "row"]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).select("file", "row").write.parquet(index)
+    return {**options, "index": index}
+
+
+def filters(options: Mapping[str, str]) -> dict[str, str | Later]:
+    """The filters that the options of a paged source ask for."""
+    where: dict[str, str | Later] = {}
+    if column := options.get("where_column"):
+        where[column] = options.get("where_value", "")
+    if column := options.get("later_column"):
+        where[column] = Later(options["later_than"])
+    return where
 
 
 class HttpJsonPages:
@@ -245,7 +287,7 @@ def records_to_arrow(records: list[dict], schema: pa.Schema = RAW_SCHEMA_ARROW)
 def make_transport(options: Mapping[str, str]):
     kind = options.get("transport", "parquet")
     if kind == "parquet":
-        return ParquetPages(options["path"], options.get("order_by", "record_id"))
+        return ParquetPages(options["path"], options.get("order_by", "record_id"), options.get("index"))
     if kind == "http":
         return HttpJsonPages(
             options["url"],
@@ -307,11 +349,7 @@ class PagedReader(DataSourceReader):
         self.delay = float(self.options.get("retry_delay", DEFAULT_RETRY_DELAY))
         self.first = int(self.options.get("first_page", "1"))
         self.last = int(self.options.get("last_page", "0"))
-        self.where: dict[str, str | Later] = {}
-        if column := self.options.get("where_column"):
-            self.where[column] = self.options.get("where_value", "")
-        if column := self.options.get("later_column"):
-            self.where[column] = Later(self.options["later_than"])
+        self.where = filters(self.options)
 
     def partitions(self):
         n = self.readers

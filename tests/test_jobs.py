@@ -131,13 +131,13 @@ def test_summary_without_monthly_table_counts_every_table(spark, scratch_dir):
 def test_rewriting_one_year_keeps_the_others(spark, scratch_dir):
     raw = records(spark, 300, ("2022", "2023", "2024"))
     root = f"{scratch_dir}/years"
-    jobs.write_years(jobs.tables_by_year(raw), root)
+    jobs.write_years(raw, root)
     before = multiset(jobs.read_rfp_by_year(spark, root).where("funding_year <> '2024'"))
-    jobs.rewrite_year(spark, raw.where(F.col("record_id") < 150), root, "2024")
+    jobs.rewrite_year(raw.where(F.col("record_id") < 150), root, "2024")
     after = jobs.read_rfp_by_year(spark, root)
     assert multiset(after.where("funding_year <> '2024'")) == before
     with pytest.raises(lake.EmptyExtractError):
-        jobs.rewrite_year(spark, raw, root, "1999")
+        jobs.rewrite_year(raw, root, "1999")
 
 
 def test_preview_of_unknown_table_is_an_error(spark, data_dir):

@@ -4,11 +4,12 @@ retries of transient failures and a failing job on a permanent one."""
 from __future__ import annotations
 
 import sys
+from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
 
-from filingflow.sources.paged import PAGE_COLUMN, HttpJsonPages, ParquetPages, read_pages, records_to_arrow
+from filingflow.sources.paged import PAGE_COLUMN, HttpJsonPages, ParquetPages, number_records, read_pages, records_to_arrow
 from tests.helpers import multiset, records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +37,25 @@ def test_any_page_size(spark, scratch_dir, limit):
     assert multiset(df) == multiset(spark.read.parquet(path).select(*df.columns))
 
 
+@pytest.mark.parametrize("limit", [1, 7, 2001])
+@pytest.mark.parametrize("asked", [{}, {"where_column": "funding_year", "where_value": "2024"}, {"later_column": "funding_year", "later_than": "2023"}])
+def test_numbered_records_give_the_same_pages(spark, scratch_dir, limit, asked):
+    path = _source(spark, scratch_dir, 45)
+    options = {"transport": "parquet", "path": path, "readers": "3", "limit": str(limit), **asked}
+    numbered = number_records(spark, options, f"{scratch_dir}/a folder")
+    pages = lambda o: Counter((r["page"], r["record_id"]) for r in read_pages(spark, o).select("page", "record_id").collect())
+    assert pages(numbered) == pages(options) != Counter()
+
+
+def test_a_page_opens_only_its_part_of_the_index(spark, scratch_dir):
+    path = _source(spark, scratch_dir, 6000)
+    index = number_records(spark, {"path": path}, f"{scratch_dir}/index")["index"]
+    served = ParquetPages(path, index=index)
+    assert served.fetch(2000, 10)["record_id"].to_pylist() == ParquetPages(path).fetch(2000, 10)["record_id"].to_pylist()
+    assert not served._orders
+    assert served.fetch(6000, 10).num_rows == 0
+
+
 class RecordingPages:
     """Serves a table and remembers the filters it was asked to apply."""
 

@@ -60,3 +60,12 @@ def test_keyed_tables_can_carry_the_application(spark, data_dir):
     assert linked.columns == ["unique_id", "application_number", *SERVICE_COLUMNS]
     pairs = Counter((r["application_number"], r["service_request_id"]) for r in linked.collect())
     assert pairs == Counter((r[0], r[1]) for r in preferred.select("application_number", "service_request_id").collect())
+
+
+def test_limited_rows_are_rows_of_the_table(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/filings.parquet")
+    some = core.limit_rows(spark, data_dir)
+    assert some.count() == 100 and some.exceptAll(raw.select(*some.columns)).count() == 0
+    assert "Sort" not in some._jdf.queryExecution().executedPlan().toString()
+    first = core.limit_rows(spark, data_dir, 7, order_by=["record_id"])
+    assert [r["record_id"] for r in first.collect()] == [r["record_id"] for r in raw.orderBy("record_id").limit(7).collect()]
