@@ -49,7 +49,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the strong patterns, their digest, and all reported spans."""
-    rows = table(spark, data_dir, "documents").select("doc_id", credentials.credential_spans(F.col("text")).alias("found"))
+    rows = credentials.with_credentials(table(spark, data_dir, "documents").select("doc_id", "text"), F.col("text"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     strong = F.filter("found", lambda s: s["kind"].isin(*credentials.STRONG))
     return rows.select(
