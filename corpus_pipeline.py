@@ -56,7 +56,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with the secrets in its text replaced by their kind."""
-    found = docs.select(F.struct("*").alias("doc"), credentials.credential_spans(F.col("text")).alias("found"))
+    found = credentials.with_credentials(docs.select(F.struct("*").alias("doc")), F.col("doc.text"))
     clean = found.select("doc", credentials.redacted(F.col("doc.text"), F.col("found")).alias("clean"))
     fresh = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return clean.select(*(fresh.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
