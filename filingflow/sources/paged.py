@@ -55,6 +55,8 @@ DEFAULT_LIMIT = 2000
 DEFAULT_READERS = 4
 DEFAULT_ATTEMPTS = 3
 DEFAULT_RETRY_DELAY = 5.0
+#: Row groups of an index are small, so that a page decodes little beside its own records.
+INDEX_GROUP_BYTES = 4 << 20
 
 PAGED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField(PAGE_COLUMN, IntegerType())])
 
@@ -76,9 +78,9 @@ class Later:
 class ParquetPages:
     """Serves a Parquet file or directory as pages, in ascending ``order_by`` order.
 
-    ``index`` is a folder written by ``number_records``: a page then opens the part of the index that
-    lists its records, and the row groups that hold them. Without it the order of the whole table is
-    worked out in the reading process, which suits small tables only.
+    ``index`` is a folder written by ``number_records``, which holds the served records in their order:
+    a page is then a run of neighbouring rows and opens only the row groups it lies in. Without it the
+    order of the whole table is worked out in the reading process, which suits small tables only.
     """
 
     # Decoded row groups kept by one reader, so consecutive pages from one group read it once.
@@ -90,7 +92,7 @@ class ParquetPages:
         self.index = index
         self._groups: dict[tuple[str, int], pa.Table] = {}
         self._footers: dict[str, list[int]] = {}
-        self._parts: list[tuple[str, int]] | None = None
+        self._runs: tuple[list[tuple[str, int]], list[int]] | None = None
         self._orders: dict[tuple, pa.Table] = {}
 
     def _row_group(self, file: str, group: int) -> pa.Table:
@@ -108,17 +110,23 @@ class ParquetPages:
             self._footers[file] = [0, *accumulate(footer.row_group(g).num_rows for g in range(footer.num_row_groups))]
         return self._footers[file]
 
-    def _listed(self, offset: int, limit: int) -> pa.Table:
-        """File and row of the records from ``offset``, from the parts of the index that list them."""
-        if self._parts is None:
-            self._parts = [(file, self._group_starts(file)[-1]) for file in parquet_files(self.index)]
-        found, start = [], 0
-        for file, rows in self._parts:
-            first, last = max(offset - start, 0), min(offset + limit - start, rows)
-            if first < last:
-                found.append(parquet_file(file).read(columns=["file", "row"]).slice(first, last - first))
-            start += rows
-        return pa.concat_tables(found) if found else pa.table({"file": [], "row": []})
+    def _run(self, offset: int, limit: int) -> list[pa.Table]:
+        """The records from ``offset`` on, out of the row groups of the index that they lie in."""
+        if self._runs is None:
+            groups, sizes = [], [0]
+            for file in parquet_files(self.index):
+                starts = self._group_starts(file)
+                groups += [(file, g) for g in range(len(starts) - 1)]
+                sizes += [end - start for start, end in zip(starts, starts[1:])]
+            self._runs = groups, list(accumulate(sizes))
+        groups, starts = self._runs
+        found, at, end = [], offset, min(offset + limit, starts[-1])
+        while at < end:
+            g = bisect.bisect_right(starts, at) - 1
+            part = self._row_group(*groups[g]).slice(at - starts[g], end - at)
+            found.append(part)
+            at += part.num_rows
+        return found
 
     def _ordered(self, where: Mapping[str, str | Later] | None) -> pa.Table:
         """File and row of all matching records in order."""
@@ -140,7 +148,10 @@ class ParquetPages:
         return self._orders[key]
 
     def fetch(self, offset: int, limit: int, where: Mapping[str, str | Later] | None = None) -> pa.Table:
-        page = self._listed(offset, limit) if self.index else self._ordered(where).slice(offset, limit)
+        if self.index:
+            run = self._run(offset, limit)
+            return pa.concat_tables(run) if run else RAW_SCHEMA_ARROW.empty_table()
+        page = self._ordered(where).slice(offset, limit)
         if page.num_rows == 0:
             return RAW_SCHEMA_ARROW.empty_table()
         places: dict[tuple[str, int], list[tuple[int, int]]] = {}
@@ -170,11 +181,11 @@ def parquet_file(file: str) -> pq.ParquetFile:
 
 
 def number_records(spark: SparkSession, options: Mapping[str, str], index: str) -> dict[str, str]:
-    """List the records that a ``parquet`` source with ``options`` serves, in their order, in the folder ``index``.
+    """Write the records that a ``parquet`` source with ``options`` serves, in their order, to the folder ``index``.
 
-    One Spark job sorts each record's file and row by the key; of the table it reads the key and the
-    filter columns only. Returns ``options`` with the index, so that no reader has to order the table.
-    Options of other transports, or with an index, are returned as they are.
+    One Spark job sorts them by the key, then by their place in the table, so that every page is a run of
+    neighbouring rows however the table itself is ordered. Returns ``options`` with the index. Options of
+    other transports, or with an index, are returned as they are.
     """
     if options.get("transport", "parquet") != "parquet" or options.get("index"):
         return dict(options)
@@ -183,9 +194,10 @@ def number_records(spark: SparkSession, options: Mapping[str, str], index: str)
     for column, value in filters(options).items():
         wanted = F.col(column).isNull() | (F.col(column) > value.than) if isinstance(value, Later) else F.col(column) == value
         rows = rows.where(wanted)
-    rows = rows.select(F.col(key).alias("key"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    order = [F.col("key").asc_nulls_last(), "file", "row"]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).select("file", "row").write.parquet(index)
+    rows = rows.select(F.struct("*").alias("record"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = [F.col("record")[key].asc_nulls_last(), F.col("file").asc(), F.col("row").asc()]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("record.*")
+    ordered.write.option("parquet.block.size", INDEX_GROUP_BYTES).parquet(index)
     return {**options, "index": index}
 
 

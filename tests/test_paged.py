@@ -56,6 +56,13 @@ def test_a_page_opens_only_its_part_of_the_index(spark, scratch_dir):
     assert served.fetch(6000, 10).num_rows == 0
 
 
+def test_a_page_of_scattered_records_opens_one_row_group(spark, scratch_dir):
+    path = _source(spark, scratch_dir, 6000)
+    served = ParquetPages(path, index=number_records(spark, {"path": path}, f"{scratch_dir}/index")["index"])
+    assert served.fetch(0, 10).to_pylist() == ParquetPages(path).fetch(0, 10).to_pylist()
+    assert len(served._groups) == 1
+
+
 class RecordingPages:
     """Serves a table and remembers the filters it was asked to apply."""
 
