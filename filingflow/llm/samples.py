@@ -1,4 +1,4 @@
-"""A bounded sample of labelled texts, on which the small classifiers are trained."""
+"""Folds of documents, and a bounded sample of labelled texts on which the quality classifier is trained."""
 
 from __future__ import annotations
 

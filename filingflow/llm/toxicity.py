@@ -3,8 +3,10 @@
 Each word has a learned vector, found by a hash of the word, plus one for its first letters, so that
 endings do not hide a stem. Filters over one, two and three neighbouring words respond to the text;
 the largest response of each filter anywhere in the text feeds the output. The largest response does
-not fade with length, so one insult in a long text counts as much as in a short one. All is trained
-in numpy on a bounded sample of labelled texts.
+not fade with length, so one insult in a long text counts as much as in a short one.
+
+All labelled texts count. In every pass each part of them trains a copy of the network in numpy, and the
+mean of the changes is taken over. A fifth of the texts only calibrates the thresholds.
 
 Languages differ in how sure the scores are, so the threshold between clean and toxic is calibrated
 for each. The language is read off the text's own function words, never off a label, and the score is
@@ -13,14 +15,18 @@ shifted so that the calibrated threshold of every language lies at ``THRESHOLD``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingflow.llm import hashing, samples
+from filingflow.llm import hashing
+from filingflow.session import shared_dir
 
 BITS = 20
 STEM = 4
@@ -32,8 +38,16 @@ RATE = 0.02
 THRESHOLD = 0.3
 #: A word needs a vector only if this many training texts have it; all others share one of zeros.
 LEAST_TEXTS = 3
-#: Bound of the training sample: labelled documents, and characters of each.
-TRAINING_ROWS, TRAINING_LENGTH = 6000, 30_000
+#: One text of so many calibrates the thresholds; the others train the network.
+FOLDS = 5
+#: Texts of one part that trains on its own, while there are no more than so many parts.
+PART_TEXTS, PARTS = 4000, 256
+#: Texts that a task holds at a time.
+RUN_TEXTS = 500
+#: Changes are added up as whole numbers of this fraction, so that their order does not matter.
+UNIT = 2.0**-30
+#: Log odds are told apart to this fraction when a threshold is looked for.
+STEPS = 1000
 #: Frequent function words that tell one language from the others.
 FUNCTION_WORDS = {
     "en": ("the", "of", "and", "to", "in", "is", "that", "it", "for", "was"),
@@ -43,6 +57,14 @@ FUNCTION_WORDS = {
 }
 
 
+class Texts(NamedTuple):
+    """Hashed ids of labelled texts, where each text's words start, and the labels."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
+
+
 def word_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two hashed ids per word (the word, its first letters) and where each row's words start."""
     words, stems, starts = hashing.word_hashes(column, hashing.ALPHANUMERIC, prefix=STEM)
@@ -81,15 +103,33 @@ class ToxicityModel:
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state | {"responses": []}
 
+    def places(self) -> np.ndarray:
+        """The place of each id's vector, -1 for ids without one."""
+        places = np.full(1 << BITS, -1, np.int32)
+        places[self.known] = np.arange(len(self.known))
+        return places
+
     def prepare(self) -> None:
         """Per known id, what it adds to each filter at each of the filter's places."""
-        self.rows = np.zeros(1 << BITS, np.int32)
-        self.rows[self.known] = np.arange(1, len(self.known) + 1)
+        self.rows = self.places() + 1
         self.languages = np.zeros(1 << BITS, np.int8)
         self.languages[list(self.speech)] = list(self.speech.values())
         table = np.vstack([np.zeros(DIMENSIONS, np.float32), self.vectors])
         self.responses = [np.ascontiguousarray(table @ f) for width in self.filters for f in width]
 
+    def parameters(self) -> np.ndarray:
+        """All that is learned, in rows as long as a word's vector."""
+        rest = np.concatenate([*(f.ravel() for f in self.filters), self.biases, self.output, [self.bias]])
+        return np.vstack([self.vectors, np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def take(self, parameters: np.ndarray) -> None:
+        """Replace all that is learned by ``parameters``."""
+        self.vectors, rest = parameters[: len(self.known)].astype(np.float32), parameters[len(self.known) :].ravel()
+        sizes = [f.size for f in self.filters] + [len(self.biases), len(self.output), 1]
+        *filters, biases, output, bias, _ = np.split(rest.astype(np.float32), np.cumsum(sizes))
+        self.filters = [new.reshape(old.shape) for new, old in zip(filters, self.filters)]
+        self.biases, self.output, self.bias, self.responses = biases, output, float(bias[0]), []
+
     def odds(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log odds of toxicity per text, before the shift by language."""
         if not self.responses:
@@ -129,12 +169,25 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.odds(ids, starts) + self.shifts[self.language(ids, starts)])))
 
 
-def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Train the network by stochastic gradient descent, then calibrate the threshold of each language."""
-    ids, starts = word_ids(texts)
-    n = len(texts)
-    tuning = np.arange(n) % 5 == 0
-    known, lean = leanings(ids, starts, labels, ~tuning)
+def counted(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids that texts have, with the number of texts and of toxic texts that have each."""
+    n = len(texts.labels)
+    row = np.repeat(np.arange(n), np.diff(texts.starts))
+    pairs = np.unique(np.concatenate([i.astype(np.int64) * n + row for i in texts.ids]))
+    known, at, spread = np.unique(pairs // max(n, 1), return_inverse=True, return_counts=True)
+    return known, spread, np.bincount(at, texts.labels[pairs % max(n, 1)], minlength=len(known)).astype(np.int64)
+
+
+def untrained(known: np.ndarray, spread: np.ndarray, toxic: np.ndarray, share: float) -> ToxicityModel:
+    """A network with vectors for the ids that enough texts have, each starting with how far it leans to toxic texts.
+
+    Training follows only a text's largest responses, so from random vectors most insults would never
+    be the largest and never be learned. ``share`` is that of toxic texts.
+    """
+    enough = spread >= LEAST_TEXTS
+    known, spread, toxic, share = known[enough], spread[enough], toxic[enough], min(max(share, 0.01), 0.99)
+    surplus = (toxic - spread * share) / np.sqrt(spread * share * (1 - share))
+    lean = np.log1p(np.maximum(surplus, 0)).astype(np.float32)
     rng = np.random.default_rng(0)
     draw = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     model = ToxicityModel(
@@ -145,92 +198,178 @@ def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     model.vectors[:, 0] = lean
     model.filters[0][0, 0, :] = 1.0
     model.biases[:FILTERS] = -np.quantile(lean, 0.99) if len(lean) else 0
-    model.prepare()
-    local = model.rows[ids] - 1
+    return model
+
+
+def toxic_weight(clean: int, toxic: int) -> float:
+    """How much more a toxic text counts in training, as there are fewer of them."""
+    return max(1.0, (clean + 1) / (toxic + 1) / 2)
+
+
+def learn(model: ToxicityModel, texts: Texts, epoch: int, weight: float) -> None:
+    """One pass of stochastic gradient descent over ``texts``."""
+    starts, labels, local = texts.starts, texts.labels, model.places()[texts.ids]
     table = np.vstack([model.vectors, np.zeros(DIMENSIONS, np.float32)])  # the last row is that of unknown words
-    learn = np.flatnonzero(~tuning)
-    weight = max(1.0, ((labels[learn] == 0).sum() + 1) / ((labels[learn] == 1).sum() + 1) / 2)
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
-        for i in rng.permutation(learn):
-            own = local[:, starts[i] : starts[i + 1]]
-            if not own.shape[1]:
-                continue
-            words = table[own[0]] + table[own[1]]
-            best, most = [], []
-            for width, filters in zip(WIDTHS, model.filters):
-                padded = np.vstack([words, np.zeros((width - 1, DIMENSIONS), np.float32)]) if width > 1 else words
-                found = sum(padded[p : p + len(words)] @ filters[p] for p in range(width))
-                best.append(found.argmax(0))
-                most.append(found.max(0))
-            pooled = np.concatenate(most) + model.biases
-            active = np.maximum(pooled, 0)
-            error = 1 / (1 + np.exp(-(active @ model.output + model.bias))) - labels[i]
-            error *= rate * (weight if labels[i] else 1)
-            back = error * model.output * (pooled > 0)
-            model.output -= error * active
-            model.bias -= error
-            model.biases -= back
-            for k, (width, filters) in enumerate(zip(WIDTHS, model.filters)):
-                for f in np.flatnonzero(back[k * FILTERS : (k + 1) * FILTERS]):
-                    for p in range(min(width, len(words) - best[k][f])):
-                        at, g = best[k][f] + p, back[k * FILTERS + f]
-                        change = g * filters[p, :, f]
-                        filters[p, :, f] -= g * words[at]
-                        table[own[0, at]] -= change
-                        table[own[1, at]] -= change
-            table[-1] = 0
+    rate = RATE * (1 - epoch / EPOCHS)
+    for i in np.random.default_rng(epoch).permutation(len(labels)):
+        own = local[:, starts[i] : starts[i + 1]]
+        if not own.shape[1]:
+            continue
+        words = table[own[0]] + table[own[1]]
+        best, most = [], []
+        for width, filters in zip(WIDTHS, model.filters):
+            padded = np.vstack([words, np.zeros((width - 1, DIMENSIONS), np.float32)]) if width > 1 else words
+            found = sum(padded[p : p + len(words)] @ filters[p] for p in range(width))
+            best.append(found.argmax(0))
+            most.append(found.max(0))
+        pooled = np.concatenate(most) + model.biases
+        active = np.maximum(pooled, 0)
+        error = 1 / (1 + np.exp(-(active @ model.output + model.bias))) - labels[i]
+        error *= rate * (weight if labels[i] else 1)
+        back = error * model.output * (pooled > 0)
+        model.output -= error * active
+        model.bias -= error
+        model.biases -= back
+        for k, (width, filters) in enumerate(zip(WIDTHS, model.filters)):
+            for f in np.flatnonzero(back[k * FILTERS : (k + 1) * FILTERS]):
+                for p in range(min(width, len(words) - best[k][f])):
+                    at, g = best[k][f] + p, back[k * FILTERS + f]
+                    change = g * filters[p, :, f]
+                    filters[p, :, f] -= g * words[at]
+                    table[own[0, at]] -= change
+                    table[own[1, at]] -= change
+        table[-1] = 0
     model.vectors, model.responses = table[:-1], []
-    model.shifts = calibrated(model, ids, starts, labels)
-    return model
 
 
-def leanings(
-    ids: np.ndarray, starts: np.ndarray, labels: np.ndarray, learn: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that enough training texts have, and how far each leans to toxic texts, where its vector starts.
+def steps(model: ToxicityModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Language and log odds of each text, the latter in whole steps."""
+    odds = np.clip(model.odds(texts.ids, texts.starts), -100, 100)
+    return model.language(texts.ids, texts.starts), np.rint(odds * STEPS).astype(np.int64)
 
-    Training follows only a text's largest responses, so from random vectors most insults would never
-    be the largest and never be learned.
-    """
-    n = len(labels)
-    row = np.repeat(np.arange(n), np.diff(starts))
-    pairs = np.unique(np.concatenate([i.astype(np.int64) * n + row for i in ids]))
-    pairs = pairs[learn[pairs % n]]
-    known, at, spread = np.unique(pairs // n, return_inverse=True, return_counts=True)
-    toxic = np.bincount(at, labels[pairs % n], minlength=len(known))
-    share = np.clip(labels[learn].mean() if learn.any() else 0.5, 0.01, 0.99)
-    surplus = (toxic - spread * share) / np.sqrt(spread * share * (1 - share))
-    enough = spread >= LEAST_TEXTS
-    return known[enough], np.log1p(np.maximum(surplus[enough], 0)).astype(np.float32)
 
+def calibrated(language: np.ndarray, step: np.ndarray, label: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Per language, the shift that puts the threshold with the fewest errors at ``THRESHOLD``.
 
-def calibrated(model: ToxicityModel, ids: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per language, the shift that puts the threshold with the fewest errors at ``THRESHOLD``."""
-    odds, language = model.odds(ids, starts), model.language(ids, starts)
-    held = np.arange(len(labels)) % 5 == 0
+    There are ``n`` texts of each language, step and label given.
+    """
     at = np.log(THRESHOLD / (1 - THRESHOLD))
     shifts = np.zeros(len(FUNCTION_WORDS) + 1)
     for k in range(len(shifts)):
-        own = held & (language == k)
-        if len(set(labels[own])) < 2 or labels[own].sum() < 5:
-            own = held
-        order = np.argsort(odds[own])
-        sorted_odds, sorted_labels = odds[own][order], labels[own][order]
-        if not len(order) or len(set(sorted_labels)) < 2:
+        own = language == k
+        if n[own & (label == 1)].sum() < 5 or not n[own & (label == 0)].sum():
+            own = np.ones(len(n), bool)
+        if len(set(label[own])) < 2:
             continue
-        missed = np.concatenate([[0], np.cumsum(sorted_labels == 1)])
-        blamed = np.concatenate([np.cumsum((sorted_labels == 0)[::-1])[::-1], [0]])
-        edges = np.concatenate([[sorted_odds[0] - 1], (sorted_odds[1:] + sorted_odds[:-1]) / 2, [sorted_odds[-1] + 1]])
-        fewest = np.flatnonzero(missed + blamed == (missed + blamed).min())
-        shifts[k] = at - edges[fewest].mean()
+        found, place = np.unique(step[own], return_inverse=True)
+        clean, toxic = (np.bincount(place, n[own] * (label[own] == c)) for c in (0, 1))
+        errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+        edges = np.concatenate([[found[0] - STEPS], (found[1:] + found[:-1]) / 2, [found[-1] + STEPS]]) / STEPS
+        shifts[k] = at - edges[errors == errors.min()].mean()
     return shifts
 
 
+def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
+    """Train the network on texts in memory, then calibrate the threshold of each language."""
+    tuning = np.arange(len(texts)) % FOLDS == 0
+    chosen = lambda rows: Texts(*word_ids(texts.filter(pa.array(rows))), labels[rows])
+    learned, held = chosen(~tuning), chosen(tuning)
+    toxic = int(learned.labels.sum())
+    model = untrained(*counted(learned), toxic / max(len(learned.labels), 1))
+    for epoch in range(EPOCHS):
+        learn(model, learned, epoch, toxic_weight(len(learned.labels) - toxic, toxic))
+    model.shifts = calibrated(*steps(model, held), held.labels, np.ones(len(held.labels)))
+    return model
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``RUN_TEXTS`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, RUN_TEXTS):
+            yield batch.slice(start, RUN_TEXTS)
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by the hashed ids of their words."""
+    for batch in runs(batches):
+        ids, starts = word_ids(batch["text"])
+        own = pa.array([ids[:, a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["place"], batch["label"], own], ["place", "label", "ids"])
+
+
+def unpacked(batch: pa.RecordBatch) -> Texts:
+    own = [np.frombuffer(i, np.int32).reshape(2, -1) for i in batch["ids"].to_pylist()]
+    ids = np.concatenate([np.zeros((2, 0), np.int32), *own], axis=1)
+    return Texts(ids, np.cumsum([0, *(i.shape[1] for i in own)]), batch["label"].to_numpy())
+
+
 def fit(documents: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents that ``usable`` (on ``doc_id``) allows."""
-    sample = samples.labelled_texts(documents, labels, "toxic", usable, TRAINING_ROWS, TRAINING_LENGTH)
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    """Train on all labelled documents that ``usable`` (on ``doc_id``) allows.
+
+    Spark's driver receives numbers by hashed id, parameter and step of the log odds, whose count is
+    bounded, and no texts.
+    """
+    spark = documents.sparkSession
+    shared_dir(spark)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(usable & F.col("label").isin(0, 1))
+    sizes = dict(known.groupBy("label").count().collect())
+    parts = min(max(sum(sizes.values()) // PART_TEXTS, 1), PARTS)
+    texts = documents.select("doc_id", "text").where(usable & F.col("text").isNotNull()).repartition(parts, "doc_id")
+    texts = texts.join(known.repartition(parts, "doc_id"), "doc_id")
+    order = F.xxhash64("doc_id", F.lit(8))
+    rows = (
+        texts.select(order.alias("place"), "label", "text").mapInArrow(packed, "place long, label int, ids binary")
+        .sortWithinPartitions("place", "label", "ids")
+        .select("label", "ids", (F.pmod("place", F.lit(FOLDS)) == 0).alias("tuning")).checkpoint()
+    )
+    learned, held = rows.where("not tuning").drop("tuning"), rows.where("tuning").drop("tuning")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 1 << BITS), np.int64)
+        for batch in runs(batches):
+            ids, *found = counted(unpacked(batch))
+            total[:, ids] += found
+        ids = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (ids, *total[:, ids])], ["id", "spread", "toxic"])
+
+    counts = learned.mapInArrow(count, "id long, spread long, toxic long").groupBy("id").agg(F.sum("spread").alias("spread"), F.sum("toxic"))
+    counts = counts.where(F.col("spread") >= LEAST_TEXTS).toArrow().sort_by("id")
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    model = untrained(*(c.to_numpy() for c in counts.columns), toxic / max(clean + toxic, 1))
+    for epoch in range(EPOCHS):
+        model.take(model.parameters() + mean_change(learned, model, epoch, toxic_weight(clean, toxic)))
+
+    trained = spark.sparkContext.broadcast(model)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in runs(batches):
+            found = steps(trained.value, unpacked(batch))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), batch["label"]], ["language", "step", "label"])
+
+    tallied = held.mapInArrow(place, "language long, step long, label int").groupBy("language", "step", "label").count().toArrow()
+    model.shifts = calibrated(*(c.to_numpy() for c in tallied.columns))
+    return model
+
+
+def mean_change(rows: DataFrame, model: ToxicityModel, epoch: int, weight: float) -> np.ndarray:
+    """How a pass over each partition changes the parameters, on average over the partitions that change them."""
+    start = rows.sparkSession.sparkContext.broadcast(model)
+    names = [f"c{i}" for i in range(DIMENSIONS)]
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = deepcopy(start.value)
+        for batch in runs(batches):
+            learn(own, unpacked(batch), epoch, weight)
+        change = own.parameters() - start.value.parameters()
+        at = np.flatnonzero(change.any(axis=1))
+        change = np.rint(change[at] / UNIT).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (at, *change.T)], ["at", *names])
+
+    found = rows.mapInArrow(changes, ", ".join(f"{c} long" for c in ["at", *names]))
+    at, *means = (c.to_numpy() for c in found.groupBy("at").agg(*(F.sum(c) / F.count(c) for c in names)).toArrow().columns)
+    change = np.zeros_like(model.parameters(), np.float64)
+    change[at] = np.stack(means, axis=1) * UNIT
+    return change
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
