@@ -44,6 +44,8 @@ FOLDS = 5
 PART_TEXTS, PARTS = 4000, 256
 #: Texts that a task holds at a time.
 RUN_TEXTS = 500
+#: Bytes that keep the two ids of a word.
+WORD_BYTES = -(-2 * BITS // 8)
 #: Changes are added up as whole numbers of this fraction, so that their order does not matter.
 UNIT = 2.0**-30
 #: Log odds are told apart to this fraction when a threshold is looked for.
@@ -293,14 +295,17 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace texts by the hashed ids of their words."""
     for batch in runs(batches):
         ids, starts = word_ids(batch["text"])
-        own = pa.array([ids[:, a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
+        both = (ids[0] | ids[1].astype("<i8") << BITS).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+        own = pa.array([both[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["place"], batch["label"], own], ["place", "label", "ids"])
 
 
 def unpacked(batch: pa.RecordBatch) -> Texts:
-    own = [np.frombuffer(i, np.int32).reshape(2, -1) for i in batch["ids"].to_pylist()]
-    ids = np.concatenate([np.zeros((2, 0), np.int32), *own], axis=1)
-    return Texts(ids, np.cumsum([0, *(i.shape[1] for i in own)]), batch["label"].to_numpy())
+    own = batch["ids"].to_pylist()
+    kept = np.frombuffer(b"".join(own), np.uint8).reshape(-1, WORD_BYTES)
+    both = np.pad(kept, ((0, 0), (0, 8 - WORD_BYTES))).view("<i8").ravel()
+    ids = np.stack([both & ((1 << BITS) - 1), both >> BITS]).astype(np.int32)
+    return Texts(ids, np.cumsum([0, *(len(i) // WORD_BYTES for i in own)]), batch["label"].to_numpy())
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
