@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,24 @@ WORD = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]+|{SPACE}*)")
 #: Longest word whose ids are kept for the next time it occurs, and the number of words kept.
 KEPT_LENGTH, KEPT_WORDS = 24, 1 << 20
 #: Characters of text encoded together.
-BATCH = 1 << 21
+BATCH = 1 << 23
 #: Places walked between two looks for ids that are final.
 STRIDE = 64
 
 
+#: A piece with its length, and whether it may follow another piece, as far as that is known.
+End = tuple[int, str, dict[str | None, bool]]
+
+
+class State(NamedTuple):
+    """What the characters read so far allow: the longest ``tail`` of them that starts a piece, the states
+    ``after`` one more character, and the ``pieces`` that end here, the longest first."""
+
+    tail: str
+    after: dict[str, State]
+    pieces: list[End]
+
+
 class Vocabulary:
     """The pieces of one model file."""
 
@@ -56,15 +70,17 @@ class Vocabulary:
             self.plain[i] = bytes([b])
         self.plain = pa.array(self.plain, pa.binary())
         self.made: dict[str, tuple[str, str] | None] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
-        #: The word walked last and its table, which a word that starts alike continues.
-        self.text, self.last = "", [""]
-        found: dict[str, set[int]] = {}
-        for piece in self.ids:
-            found.setdefault(piece[-3:], {1, 2} if piece[-2:] in self.ids else {1}).add(len(piece))
-        #: By the last three characters, the lengths that pieces have, the longest first.
-        self.lengths = {end: sorted(of, reverse=True) for end, of in found.items()}
+        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with what is found out about neighbouring characters and pieces."""
+        self.states: dict[str, State] = {}
+        self.ends: dict[str, End] = {}
+        self.found = 0
+        #: The word walked last and its table and states, which a word that starts alike continues.
+        self.text, self.last, self.passed = "", [""], [State("", {}, [])]
 
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge makes a piece when its characters are merged, the best-ranked pair first.
@@ -107,38 +123,45 @@ class Vocabulary:
             else:  # among equals the leftmost merge comes first
                 latest, piece = right + 0.5, halves[0]
 
-    def allowed(self, before: str, piece: str) -> bool:
-        """Whether a piece may follow another; the answer is kept."""
-        key = before, piece
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) >= KEPT_WORDS:
-                self.pairs.clear()
-            known = self.pairs[key] = self.apart(before, piece)
-        return known
+    def step(self, state: State, char: str) -> State:
+        """The state that ``char`` leads to; the answer is kept."""
+        tail = state.tail + char
+        while len(tail) > 1 and tail not in self.starts:
+            tail = tail[1:]
+        if tail not in self.states:
+            pieces = [p for n in range(len(tail)) if len(p := tail[n:]) == 1 or p in self.ids]
+            self.states[tail] = State(tail, {}, [self.ends.setdefault(p, (len(p), p, {"": True, None: False})) for p in pieces])
+        self.found += 1
+        state.after[char] = self.states[tail]
+        return self.states[tail]
 
     def walk(self, text: str) -> bytes:
         """Ids of a text without white space to normalise, as 32-bit integers."""
-        ids, longest, pairs, lengths = self.ids, self.longest, self.pairs, self.lengths
         out: list[bytes] = []
-        base, n = 0, len(text)
+        whole, window = True, STRIDE + self.longest
         same = len(os.path.commonprefix((text, self.text)))
-        last = self.last[: same + 1]  # last[i]: the piece that ends i places after ``base``
-        for end in range(same + 1, n + 1):
-            for length in lengths.get(text[end - 3 : end] if end > 2 else text[:end]) or lengths.get(text[end - 2 : end], (1,)):
-                start = end - length
-                if start < base or (before := last[start - base]) is None:
+        last = self.last[: same + 1]  # the piece that ends at each place of the window
+        passed = self.passed[: same + 1]
+        state = passed[-1]
+        for char in text[same:]:
+            state = state.after.get(char) or self.step(state, char)
+            passed.append(state)
+            for length, piece, follows in state.pieces:
+                if length > len(last):
                     continue
-                piece = text[start:end]
-                if length > 1 and piece not in ids:
-                    continue
-                if not before or ((known := pairs.get((before, piece))) is None and self.allowed(before, piece)) or known:
+                before = last[-length]
+                known = follows.get(before)
+                if known is None:
+                    known = follows[before] = self.apart(before, piece)
+                    self.found += 1
+                if known:
                     last.append(piece)
                     break
             else:
                 last.append(None)
-            if end - base >= STRIDE + longest and end < n:
-                places = {i for i in range(end - base - longest + 1, end - base + 1) if last[i] is not None}
+            if len(last) > window:
+                end = len(last) - 1
+                places = {i for i in range(end - self.longest + 1, end + 1) if last[i] is not None}
                 while len(places) > 1:
                     far = max(places)
                     places.remove(far)
@@ -146,10 +169,10 @@ class Vocabulary:
                 common = places.pop()
                 if common > 0:
                     self.commit(last, common, out)
-                    last, base = last[common:], base + common
-        self.commit(last, n - base, out)
-        if not base:
-            self.text, self.last = text, last
+                    last, passed, whole = last[common:], [], False
+        self.commit(last, len(last) - 1, out)
+        if whole:
+            self.text, self.last, self.passed = text, last, passed
         return b"".join(out)
 
     def commit(self, last: list[str | None], end: int, out: list[bytes]) -> None:
@@ -164,18 +187,25 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as 32-bit integers; an empty text has none."""
-        words = list(map(split, texts))
+        words = pc.split_pattern(pa.array(map(spaced, texts), pa.large_string()), " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        fresh = set().union(*words) - self.words.keys()
+        if self.found > KEPT_WORDS:
+            self.forget()
         ids = self.words
-        for word in sorted(fresh):
+        fresh = sorted(word for word in distinct if word not in ids)
+        for word in fresh:
             ids[word] = self.walk(SPACE + word)
-        found = [b"".join(map(ids.__getitem__, w)) for w in words]
+        found = pa.array(map(ids.__getitem__, distinct), pa.large_binary()).take(coded.indices)
         for word in fresh:
             if len(word) > KEPT_LENGTH:
                 del ids[word]
-        return found
+        _, places, flat = found.buffers()
+        ends = np.frombuffer(places, np.int64)[words.offsets.to_numpy()].tolist() if len(found) else [0] * (len(texts) + 1)
+        flat = memoryview(flat or b"")
+        return [bytes(flat[start:end]) for start, end in zip(ends, ends[1:])]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids, without the space that encoding puts in front; NULL for NULL."""
@@ -184,13 +214,11 @@ class Vocabulary:
         return pa.array([t if t is None else t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
 
 
-def split(text: str) -> list[str]:
-    """The words of a text as ``WORD`` finds them."""
-    if not text:
-        return []
-    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
-        return WORD.findall(SPACE + text.replace(" ", SPACE))
-    return text.split(" ")
+def spaced(text: str) -> str | None:
+    """A text with one space between the words that ``WORD`` finds and none within them; None without words."""
+    if SPACE in text or "  " in text or text[:1] == " " or text[-1:] == " ":
+        return " ".join(WORD.findall(SPACE + text.replace(" ", SPACE)))
+    return text or None
 
 
 class Vocabularies(dict):
