@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from filingflow.llm import packing
-from filingflow.llm.token_ids import TokenIds
+from filingflow.llm.token_ids import TokenIds, Words
 
 
 def sequences(rows):
@@ -86,3 +89,31 @@ def test_texts_come_whole(spark):
         cut = [ids[at : at + packing.CAPACITY] for at in range(0, len(ids), packing.CAPACITY)]
         own = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in found if r["doc_id"] == i)
         assert own == [(k, k * packing.CAPACITY, len(c), zlib.crc32(np.array(c, "<u4").tobytes())) for k, c in enumerate(cut)]
+
+
+def tokenizer_file():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_all_forms_of_a_word_are_encoded_once():
+    words = Words(tokenizer_file())
+    words.encode(pa.array(["The cat, (the) CAT. the!", "cat: THE; Cat? the-cat"]))
+    assert sorted(w for w in words.places if any(map(str.isalpha, w))) == ["cat", "the"]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+@pytest.mark.parametrize("lower", [True, False])
+def test_ids_are_those_of_the_whole_text(lower):
+    file = json.loads(tokenizer_file())
+    if not lower:
+        file["normalizer"]["normalizers"].pop()
+    words = Words(json.dumps(file))
+    # Made-up texts of characters that change with their neighbours: T and a diaeresis are one letter only when small.
+    parts = [*"aAsStTrRlL'' \t\v\n,.|<>159-_\x00\x7f", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL", "\u0308", "\u0301", "\u0338", *"éÉΣςİſ中한²Ⅷ\u212a\u0085\u00a0\u037e"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(30_000)]
+    ids, starts = words.encode(pa.array(texts)[10_000:])
+    whole = words.tokenizer.encode_batch_fast(texts[10_000:], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [e.ids for e in whole]
